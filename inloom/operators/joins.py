@@ -1,0 +1,23 @@
+"""Joins against small dimension tables (positions, partitions, groups).
+
+A side is broadcast only after its row count is checked against a bound; a
+larger side falls back to a shuffled join chosen by the planner.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may hold to be broadcast (a few MB of narrow rows).
+BROADCAST_MAX_ROWS = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops reading after max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
