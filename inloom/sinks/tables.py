@@ -105,13 +105,14 @@ class TargetTable:
         cols = [f.name for f in schema.fields] + ([BATCH_COLUMN] if with_batch else [])
         return df.select(*cols)
 
-    def append(self, df: DataFrame, batch: str | None = None) -> str:
+    def append(self, df: DataFrame, batch: str | None = None, schema: T.StructType | None = None) -> str:
         """Write ``df`` as batch ``batch`` (new if None), replacing an earlier write of it.
 
-        Columns are matched by name and cast to the declared types.
+        Columns are matched by name and cast to the declared types (``schema``
+        when the caller already knows it).
         """
         spark = df.sparkSession
-        schema = self.schema(spark)
+        schema = schema or self.schema(spark)
         batch = batch or uuid.uuid4().hex
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         (
