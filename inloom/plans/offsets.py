@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inloom.operators import offsets as off
+from inloom.operators.backlog import drain_schedule
 from inloom.operators.ids import utc_now
 from inloom.session import run_folder
 from inloom.sources.tables import ENVELOPE_COLUMNS, read_table
@@ -146,3 +147,10 @@ WITH p AS (SELECT topic, "partition", max(last_offset) AS pos FROM consumer_prog
 SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp"
 FROM topic_messages m JOIN p USING (topic, "partition") WHERE m."offset" > p.pos
 """
+
+
+def backlog_drain_schedule(spark: SparkSession, data_dir: str, group: str = off.DEFAULT_GROUP,
+                           cap: int = off.DEFAULT_CAP) -> DataFrame:
+    """Which of the repeated capped runs takes each message until the backlog is consumed."""
+    messages, progress = _inputs(spark, data_dir)
+    return drain_schedule(messages, progress, group, cap)
