@@ -125,7 +125,7 @@ def merge_positions(progress: DataFrame, positions: DataFrame, updated_at) -> Da
     ``positions`` holds (group_id, topic, partition, new_position) of one group.
     """
     groups = positions.select("group_id").distinct()
-    others = progress.join(F.broadcast(groups), "group_id", "left_anti")
+    others = progress.join(broadcast_if_small(groups), "group_id", "left_anti")
     fresh = positions.select(
         "group_id", "topic", "partition",
         F.col("new_position").alias("last_offset"),

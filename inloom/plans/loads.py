@@ -21,6 +21,7 @@ from inloom.operators import contacts as con
 from inloom.operators import messages as msg
 from inloom.operators import offsets as off
 from inloom.operators.ids import assign_ids, load_time_column, max_id, utc_now
+from inloom.operators.joins import broadcast_if_small
 from inloom.session import run_folder
 from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
@@ -139,8 +140,8 @@ def load_staging(spark: SparkSession, staging: str, target: TargetTable, consume
     lines = read_staging(spark, staging)
     try:
         done = spark.read.parquet(consumed)
-        lines = lines.join(F.broadcast(done.select("file_id").distinct()), "file_id", "left_anti") \
-            if done.limit(1).count() else lines
+        if done.limit(1).count():
+            lines = lines.join(broadcast_if_small(done.select("file_id").distinct()), "file_id", "left_anti")
     except Exception as exc:  # a first load has no consumed list yet
         if "PATH_NOT_FOUND" not in str(exc):
             raise
