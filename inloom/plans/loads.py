@@ -27,6 +27,7 @@ from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
 from inloom.sinks.topic_log import publish, read_log
 from inloom.sources.staging import read_staging
+from inloom.sources.synthetic import generate_contacts
 from inloom.sources.tables import read_table
 
 RAW_KEY = "raw"
@@ -345,3 +346,9 @@ FROM contact_records
 WHERE NOT (coalesce(contains(name, ';'), false) OR coalesce(contains(address, ';'), false)
            OR coalesce(contains(phone, ';'), false) OR coalesce(contains(email, ';'), false))
 """
+
+
+def synthetic_contacts(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = 42) -> DataFrame:
+    """Seeded contact records, as many as the contact target holds unless ``rows`` is given."""
+    contacts = read_table(spark, data_dir, "contact_records")
+    return generate_contacts(spark, contacts, rows if rows is not None else contacts.count(), seed)

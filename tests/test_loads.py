@@ -173,3 +173,14 @@ def test_read_run_default_mode_fails_before_writing(spark, sf_dir, scratch_dir):
         loads.run_and_stage(read_table(spark, sf_dir, "topic_messages"), read_table(spark, sf_dir, "consumer_progress"),
                             f"{scratch_dir}/staging", scratch_dir, cap=1000, rejects_mode=False)
     assert read_staging(spark, f"{scratch_dir}/staging").count() == 0
+
+
+def test_synthetic_contacts_are_repeatable_records(spark, sf_dir):
+    a = loads.synthetic_contacts(spark, sf_dir, rows=500, seed=7)
+    b = loads.synthetic_contacts(spark, sf_dir, rows=500, seed=7).repartition(5)
+    ra = sorted(tuple(r) for r in a.collect())
+    assert ra == sorted(tuple(r) for r in b.collect()) and len(ra) == 500
+    line = loads.msg.record_line()
+    lines = [r[0] for r in a.select(line).collect()]
+    assert all(len(x.split(";")) == 4 and "\n" not in x and "\r" not in x for x in lines)
+    assert ra != sorted(tuple(r) for r in loads.synthetic_contacts(spark, sf_dir, rows=500, seed=8).collect())
