@@ -58,3 +58,26 @@ def test_credentials_from_environment(monkeypatch):
     monkeypatch.setenv(jdbc.USER_ENV, "loader")
     monkeypatch.setenv(jdbc.PASSWORD_ENV, "not-a-real-secret")  # made up for the test
     assert jdbc.connection_properties() == {"user": "loader", "password": "not-a-real-secret"}
+
+
+def test_csv_reader_and_type_conforming(spark, scratch_dir):
+    from inloom.functions.sql_types import column_sql_types, conform
+    from inloom.sources.csv_files import read_csv
+
+    path = os.path.join(scratch_dir, "emp.csv")
+    # Made-up employee rows for the test.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('EMPLOYEE_ID,LAST_NAME,SALARY,BIG,FLAG,HIRED\n'
+                 '007,"Q""uin",1.5,3000000000,true,21-JUN-07\n'
+                 '8,"Lee, Jr.",,1,false,13-JAN-08\n')
+    df = read_csv(spark, path)
+    assert [tuple(r) for r in df.collect()][1][1] == "Lee, Jr."
+    assert df.collect()[0]["LAST_NAME"] == 'Q"uin' and df.collect()[1]["SALARY"] is None
+    assert column_sql_types(df.schema) == [
+        ("employee_id", "integer"), ("last_name", "text"), ("salary", "double precision"),
+        ("big", "text"), ("flag", "text"), ("hired", "text"),
+    ]
+    conformed = conform(df)
+    assert dict(conformed.dtypes) == {"EMPLOYEE_ID": "int", "LAST_NAME": "string", "SALARY": "double",
+                                      "BIG": "string", "FLAG": "string", "HIRED": "string"}
+    assert conformed.collect()[0]["BIG"] == "3000000000"
