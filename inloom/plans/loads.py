@@ -220,14 +220,26 @@ def read_run(messages: DataFrame, progress: DataFrame, group: str = off.DEFAULT_
     )
 
 
+def run_file_id(progress: DataFrame, group: str) -> int:
+    """Staging file id of a run, derived from the group's positions when it starts.
+
+    A rerun after a crash (positions not yet saved) gets the same id and
+    replaces its own staging file instead of staging the messages twice.
+    """
+    positions = off.group_positions(progress, group)
+    digest = positions.agg(F.sum(F.xxhash64("topic", "partition", "position")).cast("decimal(38,0)")).first()[0]
+    return int(digest or 0) % (1 << 62)
+
+
 def run_and_stage(messages: DataFrame, progress: DataFrame, staging: str, work: str,
                   group: str = off.DEFAULT_GROUP, cap: int = off.DEFAULT_CAP, file_id: int | None = None,
                   rejects_mode: bool = True) -> DataFrame:
-    """One scheduled read run: stage accepted lines as a new file, quarantine rejects, save positions.
+    """One scheduled read run: stage accepted lines as one file, quarantine rejects, save positions.
 
     Positions are written after the staging file, so a crash in between
-    re-reads the same messages instead of losing them. In default mode a
-    rejected message fails the run before anything is written.
+    re-reads the same messages and rewrites the same staging file instead of
+    losing or doubling them. In default mode a rejected message fails the run
+    before anything is written.
     """
     spark = messages.sparkSession
     run = read_run(messages, progress, group, cap).checkpoint(eager=True)
@@ -236,10 +248,11 @@ def run_and_stage(messages: DataFrame, progress: DataFrame, staging: str, work:
         raise RejectedRecords("a taken message is not a valid contact record")
     if run.limit(1).count() == 0:
         return run
-    file_id = file_id if file_id is not None else int(utc_now().timestamp() * 1000)
+    file_id = file_id if file_id is not None else run_file_id(progress, group)
     accepted = run.filter(F.col("status") == F.lit(msg.STATUS_ACCEPTED))
-    append_lines(accepted, staging, order_cols=["topic", "partition", "offset"], file_id=file_id)
-    rejected.write.mode("append").parquet(f"{work}/quarantine")
+    append_lines(accepted, staging, order_cols=["topic", "partition", "offset"], file_id=file_id, replace_file=True)
+    rejected.withColumn("file_id", F.lit(file_id)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{work}/quarantine")
     positions = off.new_positions(messages, progress, group, cap)
     off.merge_positions(progress, positions, utc_now()).write.mode("overwrite").parquet(f"{work}/consumer_progress")
     return run
@@ -284,7 +297,7 @@ def scheduled_load(messages: DataFrame, progress: DataFrame, staging: str, targe
     loaded rows with their origin ('staged' or 'new').
     """
     spark = messages.sparkSession
-    new_file = int(utc_now().timestamp() * 1000)
+    new_file = run_file_id(progress, group)
     run_and_stage(messages, progress, staging, work, group, cap, file_id=new_file)
     rows = load_staging(spark, staging, target, f"{work}/consumed", load_time, rejects=f"{work}/rejects")
     origin = F.when(F.col("file_id") == F.lit(new_file), F.lit(ORIGIN_NEW)).otherwise(F.lit(ORIGIN_STAGED))

@@ -184,3 +184,14 @@ def test_synthetic_contacts_are_repeatable_records(spark, sf_dir):
     lines = [r[0] for r in a.select(line).collect()]
     assert all(len(x.split(";")) == 4 and "\n" not in x and "\r" not in x for x in lines)
     assert ra != sorted(tuple(r) for r in loads.synthetic_contacts(spark, sf_dir, rows=500, seed=8).collect())
+
+
+def test_rerun_of_a_crashed_read_run_stages_once(spark, sf_dir, scratch_dir):
+    msgs, prog = read_table(spark, sf_dir, "topic_messages"), read_table(spark, sf_dir, "consumer_progress")
+    first = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir)
+    # The positions were not saved (a crash after staging): the rerun starts from the same ones.
+    again = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir)
+    staged = read_staging(spark, f"{scratch_dir}/staging")
+    accepted = first.filter("status = 'accepted'").count()
+    assert again.count() == first.count() and staged.count() == accepted
+    assert staged.select("file_id").distinct().count() == 1
