@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inloom.functions.payload import (
-    STATUS_OK, decode_utf8, is_valid_utf8, utf8_literal, utf8_status,
+    decode_utf8, is_valid_utf8, utf8_literal, utf8_status,
 )
 from inloom.functions.records import (
     ARITY_AT_LEAST, ARITY_EXACT, CONTACT_FIELDS, arity_ok, field_count, flatten_newlines,

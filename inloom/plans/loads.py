@@ -26,6 +26,7 @@ from inloom.session import run_folder
 from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
 from inloom.sinks.topic_log import publish, read_log
+from inloom.sinks.versions import write_version
 from inloom.sources.staging import read_staging
 from inloom.sources.synthetic import generate_contacts
 from inloom.sources.tables import read_table
@@ -254,7 +255,7 @@ def run_and_stage(messages: DataFrame, progress: DataFrame, staging: str, work:
     rejected.withColumn("file_id", F.lit(file_id)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{work}/quarantine")
     positions = off.new_positions(messages, progress, group, cap)
-    off.merge_positions(progress, positions, utc_now()).write.mode("overwrite").parquet(f"{work}/consumer_progress")
+    write_version(off.merge_positions(progress, positions, utc_now()), f"{work}/consumer_progress")
     return run
 
 

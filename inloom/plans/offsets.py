@@ -9,6 +9,7 @@ from inloom.operators import offsets as off
 from inloom.operators.backlog import drain_schedule
 from inloom.operators.ids import utc_now
 from inloom.session import run_folder
+from inloom.sinks.versions import write_version
 from inloom.sources.tables import ENVELOPE_COLUMNS, read_table
 
 
@@ -50,11 +51,14 @@ SELECT key, value, topic, "partition", "offset", "timestamp" FROM r WHERE rn <=
 
 def offset_high_water(spark: SparkSession, data_dir: str, group: str = off.DEFAULT_GROUP,
                       cap: int = off.DEFAULT_CAP, progress_out: str | None = None) -> DataFrame:
-    """Old and new stored position per partition after one capped run; saves the merged table."""
+    """Old and new stored position per partition after one capped run; saves the merged table.
+
+    The merged progress table is written as a new version under ``progress_out``.
+    """
     messages, progress = _inputs(spark, data_dir)
     positions = off.new_positions(messages, progress, group, cap)
     merged = off.merge_positions(progress, positions, utc_now())
-    merged.write.mode("overwrite").parquet(progress_out or f"{run_folder(spark, 'progress')}/consumer_progress")
+    write_version(merged, progress_out or f"{run_folder(spark, 'progress')}/consumer_progress")
     return positions
 
 

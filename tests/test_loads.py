@@ -195,3 +195,26 @@ def test_rerun_of_a_crashed_read_run_stages_once(spark, sf_dir, scratch_dir):
     accepted = first.filter("status = 'accepted'").count()
     assert again.count() == first.count() and staged.count() == accepted
     assert staged.select("file_id").distinct().count() == 1
+
+
+def test_employee_merge_is_idempotent_and_incremental(spark, sf_dir, scratch_dir):
+    from inloom.operators import exports as ex
+
+    sources, lines = read_table(spark, sf_dir, "csv_sources"), read_table(spark, sf_dir, "csv_lines")
+    records = ex.valid_employees(sources, lines)
+    whole = exports.merge_current(None, records)
+    assert rows_of(exports.merge_current(whole, records)) == rows_of(whole)
+    fetches = [r.source_id for r in records.select("source_id", "requested_at").distinct()
+               .orderBy("requested_at", "source_id").collect()]
+    current = None
+    for step in range(0, len(fetches), 7):
+        batch = records.filter(F.col("source_id").isin(fetches[step:step + 7]))
+        current = exports.merge_current(current, batch).checkpoint(eager=True)
+    assert rows_of(current) == rows_of(whole)
+    first = exports.employee_latest_merge(spark, sf_dir, state_path=f"{scratch_dir}/state")
+    second = exports.employee_latest_merge(spark, sf_dir, state_path=f"{scratch_dir}/state")
+    assert rows_of(first) == rows_of(second)
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
