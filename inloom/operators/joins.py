@@ -19,5 +19,14 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    """``df`` with a broadcast hint when its size is proven small, else unchanged.
+
+    The side is cached while it is counted, so a small table derived from a
+    large input (per-block counts, per-chunk states) is computed once for the
+    check and the join together; a large one is released again.
+    """
+    cached = df.persist()
+    if is_small(cached, max_rows):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
