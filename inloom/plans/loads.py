@@ -228,7 +228,7 @@ def run_file_id(progress: DataFrame, group: str) -> int:
     replaces its own staging file instead of staging the messages twice.
     """
     positions = off.group_positions(progress, group)
-    digest = positions.agg(F.sum(F.xxhash64("topic", "partition", "position")).cast("decimal(38,0)")).first()[0]
+    digest = positions.agg(F.sum(F.xxhash64("topic", "partition", "position").cast("decimal(38,0)"))).first()[0]
     return int(digest or 0) % (1 << 62)
 
 
