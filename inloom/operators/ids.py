@@ -68,6 +68,18 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def wall_time_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall time, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def instant_literal(value: dt.datetime) -> Column:
+    """A ``timestamp`` literal of a UTC instant (naive values are taken as UTC)."""
+    aware = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    micros = int(aware.timestamp()) * 1_000_000 + aware.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
 def load_time_column(load_time: dt.datetime | None) -> Column:
     """One literal for a whole load, so every task writes the same value."""
-    return F.lit(load_time or utc_now()).cast("timestamp_ntz")
+    return wall_time_literal(load_time or utc_now())

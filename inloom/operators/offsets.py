@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inloom.functions.records import reject_reason
+from inloom.operators.ids import wall_time_literal
 from inloom.operators.joins import broadcast_if_small
 from inloom.sources.tables import ENVELOPE_COLUMNS
 
@@ -129,7 +130,7 @@ def merge_positions(progress: DataFrame, positions: DataFrame, updated_at) -> Da
     fresh = positions.select(
         "group_id", "topic", "partition",
         F.col("new_position").alias("last_offset"),
-        F.lit(updated_at).cast("timestamp_ntz").alias("updated_at"),
+        wall_time_literal(updated_at).alias("updated_at"),
     )
     return others.select(*fresh.columns).unionByName(fresh)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inloom.operators import offsets as off
 from inloom.operators.backlog import drain_schedule
-from inloom.operators.ids import utc_now
+from inloom.operators.ids import utc_now, wall_time_literal
 from inloom.session import run_folder
 from inloom.sinks.versions import write_version
 from inloom.sources.tables import ENVELOPE_COLUMNS, read_table
@@ -88,7 +88,7 @@ def ingest_audit_counts(spark: SparkSession, data_dir: str, group: str = off.DEF
     run_at = utc_now()
     (
         counts.withColumn("group_id", F.lit(group))
-        .withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+        .withColumn("run_at", wall_time_literal(run_at))
         .write.mode("append")
         .parquet(audit_table or f"{run_folder(spark, 'audit')}/ingest_audit")
     )

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inloom.operators.ids import assign_ids, utc_now
+from inloom.operators.ids import assign_ids, instant_literal, utc_now
 from inloom.operators.joins import broadcast_if_small
 from inloom.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
@@ -65,7 +65,7 @@ def publish(messages: DataFrame, log_path: str, topic: str, partitions: int = 1,
     )
     out = numbered.select(
         "key", "value", "topic", "partition", "offset",
-        F.lit(timestamp or utc_now()).cast("timestamp_ntz").cast("timestamp").alias("timestamp"),
+        instant_literal(timestamp or utc_now()).alias("timestamp"),
     )
     out.write.mode("append").partitionBy("topic", "partition").parquet(log_path)
     return out
