@@ -129,8 +129,9 @@ def late_messages(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     hot partition from landing in one task, offsets are cut into blocks: a
     block's prior maximum comes from the per-block maxima (a small table), and
     the running maximum inside a block is a window over that block only. The
-    data is partitioned once on (topic, partition, block) and the de-duplication,
-    block maxima and window all reuse that partitioning.
+    messages are partitioned once on (topic, partition, block), and the
+    de-duplication and the in-block window reuse that partitioning; the
+    per-block maxima are a small aggregate over a second, narrow scan.
     """
     part = ["topic", "partition"]
     blocked = (

@@ -18,6 +18,7 @@ from inloom.functions.records import (
     ARITY_AT_LEAST, CONTACT_FIELDS, arity_ok, field_count, positional, split_fields,
 )
 from inloom.operators import contacts as con
+from inloom.plans.contacts import check_append
 from inloom.operators import messages as msg
 from inloom.operators import offsets as off
 from inloom.operators.ids import assign_ids, load_time_column, max_id, utc_now
@@ -106,7 +107,13 @@ def append_contacts(records: DataFrame, target: TargetTable, order_cols: list[st
 
 
 def append_batch(target: TargetTable, batch_rows: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
-    """Append name, address, phone, email; the target assigns id and date_created. Returns the target."""
+    """Append name, address, phone, email; the target assigns id and date_created. Returns the target.
+
+    The batch's columns are compared with the target's first; any difference refuses the append.
+    """
+    spark = batch_rows.sparkSession
+    target.create_if_missing(spark, CONTACT_SCHEMA)
+    check_append(batch_rows, target.schema(spark))
     ordered = batch_rows.select(*CONTACT_FIELDS, F.monotonically_increasing_id().alias("_seq"))
     append_contacts(ordered, target, ["_seq"], load_time)
     return target.read(batch_rows.sparkSession)

@@ -113,6 +113,10 @@ class TargetTable:
         """
         spark = df.sparkSession
         schema = schema or self.schema(spark)
+        given = {c.lower() for c in df.columns}
+        declared = {f.name.lower() for f in schema.fields}
+        if not declared <= given:
+            raise ValueError(f"batch lacks target columns {sorted(declared - given)}; nothing appended")
         batch = batch or uuid.uuid4().hex
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         (

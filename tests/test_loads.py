@@ -218,3 +218,12 @@ def test_employee_merge_is_idempotent_and_incremental(spark, sf_dir, scratch_dir
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_append_refuses_other_columns(spark, sf_dir, scratch_dir):
+    target = TargetTable(scratch_dir, "mdm", "contacts")
+    copy_into(read_table(spark, sf_dir, "contact_records").limit(3), target, CONTACT_SCHEMA)
+    employees = read_table(spark, sf_dir, "employee_records").select("first_name", "email")
+    with pytest.raises(SchemaConflict):
+        loads.append_batch(target, employees, T)
+    assert target.read(spark).count() == 3
