@@ -27,6 +27,7 @@ def local_session(app: str = "inloom", cores: int = 8, shuffle_partitions: int =
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         b = b.config("spark.checkpoint.dir", checkpoint_dir)
