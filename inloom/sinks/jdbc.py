@@ -114,3 +114,56 @@ def read_by_id(spark: SparkSession, url: str, namespace: str, table: str, parts:
         return spark.read.jdbc(url, f"{namespace}.{table}", properties=props)
     return spark.read.jdbc(url, f"{namespace}.{table}", column="id", lowerBound=int(bounds["lo"]),
                            upperBound=int(bounds["hi"]) + 1, numPartitions=parts, properties=props)
+
+
+BATCHES_TABLE = "load_batches"
+
+
+def create_batches_sql(namespace: str) -> str:
+    """The table recording which load batches a target has committed."""
+    return (
+        f"CREATE TABLE IF NOT EXISTS {quote(namespace)}.{quote(BATCHES_TABLE)} "
+        f"(target VARCHAR(256) NOT NULL, batch VARCHAR(256) NOT NULL, PRIMARY KEY (target, batch))"
+    )
+
+
+def stage_table_name(table: str, batch: str) -> str:
+    safe = "".join(ch if ch.isalnum() else "_" for ch in batch.lower())
+    return f"{table.lower()}__stage__{safe}"
+
+
+def commit_batch_sql(namespace: str, table: str, batch: str, columns: list[str]) -> list[str]:
+    """Statements that move a staged batch into the target exactly once, in one transaction.
+
+    The rows are copied only if the batch is not yet recorded; the record and
+    the rows commit together, and the staging table is dropped afterwards.
+    """
+    ns, target, stage = quote(namespace), quote(table), quote(stage_table_name(table, batch))
+    cols = ", ".join(quote(c) for c in columns)
+    key = batch.replace("'", "''")
+    name = table.lower().replace("'", "''")
+    recorded = (
+        f"SELECT 1 FROM {ns}.{quote(BATCHES_TABLE)} WHERE target = '{name}' AND batch = '{key}'"
+    )
+    return [
+        f"INSERT INTO {ns}.{target} ({cols}) SELECT {cols} FROM {ns}.{stage} WHERE NOT EXISTS ({recorded})",
+        f"INSERT INTO {ns}.{quote(BATCHES_TABLE)} (target, batch) SELECT '{name}', '{key}' "
+        f"FROM (SELECT 1 AS one) AS t WHERE NOT EXISTS ({recorded})",
+        f"DROP TABLE {ns}.{stage}",
+    ]
+
+
+def append_batch_once(df: DataFrame, url: str, namespace: str, table: str, batch: str,
+                      props: dict | None = None) -> None:
+    """Append ``df`` as batch ``batch`` so that a retried batch adds its rows once.
+
+    Spark's JDBC writer commits per task, so the rows first go to a staging
+    table (overwritten on a retry); one driver-side transaction then copies
+    them into the target and records the batch id.
+    """
+    props = props or connection_properties()
+    out = df.toDF(*[c.lower() for c in df.columns])
+    out.write.jdbc(url, f"{namespace}.{stage_table_name(table, batch)}", mode="overwrite", properties=props)
+    spark = df.sparkSession
+    execute(spark, url, [create_batches_sql(namespace)], props)
+    execute(spark, url, commit_batch_sql(namespace, table, batch, out.columns), props)

@@ -81,3 +81,15 @@ def test_csv_reader_and_type_conforming(spark, scratch_dir):
     assert dict(conformed.dtypes) == {"EMPLOYEE_ID": "int", "LAST_NAME": "string", "SALARY": "double",
                                       "BIG": "string", "FLAG": "string", "HIRED": "string"}
     assert conformed.collect()[0]["BIG"] == "3000000000"
+
+
+def test_exactly_once_batch_statements():
+    stmts = jdbc.commit_batch_sql("mdm", "contacts", "stream-000000000007", ["name", "email"])
+    assert stmts[0] == (
+        'INSERT INTO "mdm"."contacts" ("name", "email") SELECT "name", "email" '
+        'FROM "mdm"."contacts__stage__stream_000000000007" WHERE NOT EXISTS '
+        "(SELECT 1 FROM \"mdm\".\"load_batches\" WHERE target = 'contacts' AND batch = 'stream-000000000007')"
+    )
+    assert stmts[1].startswith('INSERT INTO "mdm"."load_batches" (target, batch)')
+    assert stmts[2] == 'DROP TABLE "mdm"."contacts__stage__stream_000000000007"'
+    assert "PRIMARY KEY (target, batch)" in jdbc.create_batches_sql("mdm")
