@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inloom.functions.records import CONTACT_FIELDS
 from inloom.operators.ids import assign_ids, load_time_column, utc_now
 from inloom.plans.loads import contact_rows, loadable
-from inloom.sinks.tables import TargetTable
+from inloom.sinks.tables import CONTACT_SCHEMA, TargetTable
 from inloom.sources.text import number_lines, partition_value
 from inloom.streaming.batches import read_batches, write_batch
 
@@ -77,7 +77,8 @@ class StagingFileLoad:
 
 
 def run_staging_stream(stream: DataFrame, load: StagingFileLoad, checkpoint: str) -> None:
-    """Process every staging file available now, then stop."""
+    """Process every staging file available now, then stop (creating the target if missing)."""
+    load.target.create_if_missing(stream.sparkSession, CONTACT_SCHEMA)
     query: StreamingQuery = (
         stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
