@@ -73,3 +73,29 @@ def test_landing_and_reports_match_batch(spark, scratch_dir):
                                 f"{scratch_dir}/win", f"{scratch_dir}/ck3")
     windows = sorted(tuple(r) for r in reports.current_windows(spark, f"{scratch_dir}/win").collect())
     assert windows == sorted(tuple(r) for r in msg.arrival_windows(batch).collect())
+
+
+def test_staging_stream_loads_new_files_once(spark, scratch_dir):
+    from inloom.sinks.text import append_lines
+    from inloom.streaming import staging_stream as ss
+
+    # Made-up staged contact lines; file 2 has a short line that is rejected.
+    files = {1: ["Ann;Elm;555;a@example.com", "Bo;Oak;556;b@example.com;x"],
+             2: ["Cy;Ash;557;c@example.com", "short;line"],
+             3: ["Di;Fir;558;d@example.com"]}
+
+    def stage(fid):
+        df = spark.createDataFrame([(i + 1, ln) for i, ln in enumerate(files[fid])], "line_no long, line string")
+        append_lines(df, f"{scratch_dir}/staging", order_cols=["line_no"], file_id=fid)
+
+    target = TargetTable(f"{scratch_dir}/wh", "mdm", "contacts")
+    load = ss.StagingFileLoad(target, f"{scratch_dir}/state", first_id=10)
+    for wave in ((1, 2), (3,)):
+        for fid in wave:
+            stage(fid)
+        stream = ss.read_staging_stream(spark, f"{scratch_dir}/staging", files_per_batch=1)
+        ss.run_staging_stream(stream, load, f"{scratch_dir}/ck")
+    rows = sorted((r.file_id, r.line_no, r.name, r.id) for r in ss.staged_loaded_rows(spark, load).collect())
+    assert [(f, n, name) for f, n, name, _ in rows] == [(1, 1, "Ann"), (1, 2, "Bo"), (2, 1, "Cy"), (3, 1, "Di")]
+    assert sorted(r[3] for r in rows) == [11, 12, 13, 14]
+    assert target.read(spark).count() == 4
