@@ -114,3 +114,18 @@ def schema_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     diffs = schema_differences(batch.schema, target.schema)
     return spark.createDataFrame(diffs, "column_name string, side string")
 
+
+
+SQL_TYPE_MAPPING_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, lower(column_name) AS column_name,
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'BLOB' THEN 'binary' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS spark_type,
+       CASE data_type WHEN 'INTEGER' THEN 'integer' WHEN 'FLOAT' THEN 'real' WHEN 'DOUBLE' THEN 'double precision'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp'
+                      ELSE 'text' END AS sql_type
+FROM information_schema.columns
+WHERE table_name IN ('topic_messages', 'consumer_progress', 'csv_sources', 'csv_lines',
+                     'staged_lines', 'contact_records', 'employee_records')
+"""
