@@ -48,3 +48,9 @@ def test_load_history_does_not_join_the_table_with_itself(spark, sf_dir):
     assert "Window" not in text
     scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
     assert len(scans) == 2  # one scan per aggregation, joined on small per-load tables
+
+
+def test_lag_pairs_groups_without_a_cross_join(spark, sf_dir):
+    text = plan(offsets.consumer_lag(spark, sf_dir))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+    assert "Generate" in text
