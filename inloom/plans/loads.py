@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ def load_staging(spark: SparkSession, staging: str, target: TargetTable, consume
         done = spark.read.parquet(consumed)
         if done.limit(1).count():
             lines = lines.join(broadcast_if_small(done.select("file_id").distinct()), "file_id", "left_anti")
-    except Exception as exc:  # a first load has no consumed list yet
+    except AnalysisException as exc:  # a first load has no consumed list yet
         if "PATH_NOT_FOUND" not in str(exc):
             raise
     short = lines.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST))
