@@ -21,14 +21,21 @@ of rows the open run has taken (0 means no run is open).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inloom.operators import offsets as off
 from inloom.operators.joins import broadcast_if_small
 
+# The functions of this module run in Python workers. Shipping them by value lets a job
+# run where the package is importable on the driver only, e.g. not installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK_OFFSETS = 1 << 20
 
 

@@ -10,13 +10,19 @@ A failed request yields its status (or NULL when no reply came) and no lines.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.error
 import urllib.request
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions of this module run in Python workers. Shipping them by value lets a job
+# run where the package is importable on the driver only, e.g. not installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = "source_id bigint, url string, requested_at timestamp_ntz, http_status int, line_no int, line string"
 
 

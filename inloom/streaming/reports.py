@@ -15,9 +15,12 @@ result does not depend on how the input is cut into micro-batches.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +29,10 @@ from inloom.functions.payload import utf8_literal
 from inloom.operators.messages import POSITION, RAW_KEY
 from inloom.streaming.batches import read_batches, write_batch
 
+# The functions of this module run in Python workers. Shipping them by value lets a job
+# run where the package is importable on the driver only, e.g. not installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW_SCHEMA = (
     "topic string, partition int, window_start timestamp, messages bigint, raw_key bigint, null_key bigint"
 )
