@@ -5,11 +5,11 @@
    bit planes, for estimating similarity.
 2. Documents with equal sets form a class, represented by its smallest id, so
    copies are never compared with one another.
-3. In each band bucket, members are compared with one member first. Buckets
-   whose members are not yet in one component are then looked at again, and
-   only pairs across components remain to be tested.
-4. Candidates pass a loose test on the collision-corrected estimate, read from
-   bit counts, and are then confirmed on their full shingle sets.
+3. In each band bucket, members are compared with one member, then with
+   another. These candidates pass a loose test on the collision-corrected
+   estimate, read from bit counts, and are confirmed on their full shingle sets.
+4. Buckets whose members are still not in one component are compared in full,
+   in blocks, so no link between different texts is missed.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band in 5 cases of a
 HASHES = BANDS * ROWS
 LOW_BITS = 4
 ESTIMATE_MARGIN = 0.2  # five standard errors of the estimate
+BLOCK_SETS = 400  # of a bucket that are compared with one another at once
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int, hasher: WordHasher, ranges: RangeHasher) -> Iterator[np.ndarray]:
@@ -155,13 +156,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
     roots = connected_components(confirmed(members.select(F.col("rep").alias("a"), F.col("centre").alias("b"))))
-    for pairs_of in (_spread_stars, _across):
+    for compare_all in (False, True):
         placed = members.select("band", "rep").join(roots, members.rep == roots.node, "left").select("band", "rep", F.coalesce("root", "rep").alias("root"))
         split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
         placed = checkpointed(placed.join(split, "band"))
         if placed.isEmpty():
             break
-        links = confirmed(pairs_of(placed, sets, percent))
+        links = _bucket_links(placed, sets, percent, kind) if compare_all else confirmed(_spread_stars(placed))
         roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     result = (
@@ -172,16 +173,60 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return result.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _spread_stars(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _spread_stars(placed: DataFrame) -> DataFrame:
     """Each member with one member of its bucket picked by hash, so buckets differ in their centres."""
     centre = placed.groupBy("band").agg(F.min_by(F.struct("rep", "root"), F.xxhash64("band", "rep")).alias("centre"))
     return placed.join(centre, "band").filter("root != centre.root").select(F.col("rep").alias("a"), F.col("centre.rep").alias("b"))
 
 
-def _across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that lie in different components and look similar enough to test."""
-    rows = placed.join(sets.select(F.col("id").alias("rep"), "planes"), "rep")
-    a, b = rows.alias("a"), rows.alias("b")
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root"))
-                  & (estimated_similarity("a.planes", "b.planes") >= percent / 100 - ESTIMATE_MARGIN)).select(
-        F.col("a.rep").alias("a"), F.col("b.rep").alias("b"))
+def _bucket_links(placed: DataFrame, sets: DataFrame, percent: int, kind: str) -> DataFrame:
+    """Links that join components inside a bucket, from comparing all its members' full sets.
+
+    Buckets with the same members are compared once. A large bucket is cut in
+    blocks, and each pair of blocks is one group of bounded size; a group
+    returns one link per member at most, whatever the number of similar pairs.
+    """
+    buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("members"))
+    buckets = buckets.groupBy("n", "members").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("rep"), F.col("blocks"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    rows = placed.join(buckets, "band").select("band", "rep", "root", F.explode(others).alias("pair"))
+    rows = rows.join(sets.select(F.col("id").alias("rep"), "shingles"), "rep")
+    return rows.groupBy("band", "pair").applyInArrow(_joined(percent), f"a {kind}, b {kind}")
+
+
+def _joined(percent: int):
+    def run(members: pa.Table) -> pa.Table:
+        members = members.combine_chunks()
+        reps, sets = members["rep"].combine_chunks(), members["shingles"].combine_chunks()
+        n, sizes = len(reps), np.diff(sets.offsets.to_numpy())
+        both = _intersections(sets.flatten().to_numpy(), np.repeat(np.arange(n), sizes), n)
+        root = members["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        near = (100 * both >= percent * (sizes[:, None] + sizes - both)) | (root[:, None] == root)
+        least = np.arange(n)
+        while True:  # the smallest place reachable from each member
+            lower = np.where(near, least, n).min(1)
+            if (lower == least).all():
+                break
+            least = lower
+        moved = np.flatnonzero(root[least] != root)
+        return pa.table({"a": reps.take(pa.array(moved)), "b": reps.take(pa.array(least[moved]))})
+
+    return run
+
+
+def _intersections(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, added up over a few thousand shingles at a time."""
+    _, code, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = count > 1
+    column, used = (np.cumsum(shared) - 1)[code], shared[code]
+    column, owner = column[used], owner[used]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((n, n), np.int64)
+    for start in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(column, (start, start + 4096)))
+        has = np.zeros((n, min(4096, int(shared.sum()) - start)), np.float32)
+        has[owner[part], column[part] - start] = 1
+        both += (has @ has.T).astype(np.int64)
+    return both
