@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 200_000
-ROW_CHARS = 2_000_000
+CACHED_WORDS = 400_000
+ENCODED_WORDS = 2_000  # at a time; each takes about a kilobyte until its tokens are copied
+ROW_CHARS = 500_000
 _TOKEN_BYTES = 4
 
 
@@ -118,14 +119,17 @@ class WordTokens(dict):
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(set().union(*split))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
+        for at in range(0, len(new), ENCODED_WORDS):
+            part = new[at : at + ENCODED_WORDS]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
         for words in split:
             yield b"".join(map(self.__getitem__, words))
 
 
 def _pack(tokenizer_json: str, end_id: int, capacity: int, max_gap: int):
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
         from tokenizers import Tokenizer
 
         words, packer, end = WordTokens(Tokenizer.from_str(tokenizer_json)), Packer(capacity, max_gap), array("I", [end_id]).tobytes()

@@ -90,13 +90,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
         for text in batch.column(0).to_pylist():
             text = rest + BETWEEN + text if rest else text.removeprefix(VERSION)
-            head, _, block = text.partition(b"\r\n\r\n")
-            fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-            length = int(fields.get("content-length") or 0)
-            rest = text if len(block) < length else b""
-            if not rest and "warc-record-id" in fields:
-                number, total = (int(fields[n]) if n in fields else None for n in names[5:])
-                found.append((*(fields.get(n) for n in names[:5]), number, total, block[:length]))
+            while text is not None:
+                head, _, block = text.partition(b"\r\n\r\n")
+                fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
+                length = int(fields.get("content-length") or 0)
+                rest = text if len(block) < length else b""
+                if not rest and "warc-record-id" in fields:
+                    number, total = (int(fields[n]) if n in fields else None for n in names[5:])
+                    found.append((*(fields.get(n) for n in names[:5]), number, total, block[:length]))
+                after = block[length:]
+                text = after.removeprefix(BETWEEN) if after.startswith(BETWEEN) else None
         kinds = [*[pa.string()] * 5, pa.int32(), pa.int64(), pa.binary()]
         columns = zip(*found) if found else [[]] * 8
         yield pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)],
