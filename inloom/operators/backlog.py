@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inloom.operators import offsets as off
-from inloom.operators.joins import broadcast_if_small
 
 # The functions of this module run in Python workers. Shipping them by value lets a job
 # run where the package is importable on the driver only, e.g. not installed on executors.
@@ -119,6 +118,6 @@ def drain_schedule(messages: DataFrame, progress: DataFrame, group: str = off.DE
     entries = transitions.groupBy("topic", "partition").applyInPandas(
         _compose, "topic string, partition int, chunk bigint, state_in int, runs_before bigint"
     )
-    return distinct.join(broadcast_if_small(entries), keys).groupBy(*keys).applyInPandas(
+    return distinct.join(entries, keys).groupBy(*keys).applyInPandas(
         _label(cap), "topic string, partition int, offset bigint, run_no int"
     )

@@ -20,7 +20,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inloom.operators.joins import broadcast_if_small
 from inloom.session import ensure_rdd_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -57,7 +56,7 @@ def assign_ids(df: DataFrame, order_cols: list[str], start_after: int | str = 0,
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(running), F.lit(0))).drop("_rows")
     base = F.col(start_after) if isinstance(start_after, str) else F.lit(start_after)
     return (
-        located.join(broadcast_if_small(blocks), ["_part", *groups])
+        located.join(blocks, ["_part", *groups])
         .withColumn(id_col, base + F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1))
         .drop("_mid", "_part", "_before", "_first")
     )

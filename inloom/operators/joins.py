@@ -1,32 +1,13 @@
-"""Joins against small dimension tables (positions, partitions, groups).
-
-A side is broadcast only after its row count is checked against a bound; a
-larger side falls back to a shuffled join chosen by the planner.
-"""
+"""The size check that lets a stream keep its positions in the driver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows a small side may hold to be broadcast (a few MB of narrow rows).
+# Rows a table may hold to be kept in the driver or broadcast (a few MB of narrow rows).
 BROADCAST_MAX_ROWS = 100_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; stops reading after max_rows + 1."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged.
-
-    The side is cached while it is counted, so a small table derived from a
-    large input (per-block counts, per-chunk states) is computed once for the
-    check and the join together; a large one is released again.
-    """
-    cached = df.persist()
-    if is_small(cached, max_rows):
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df

@@ -50,11 +50,18 @@ def split_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def arity_report(messages: DataFrame, arity: int = 4) -> DataFrame:
+def _or_fail(rows: DataFrame, ok: F.Column, message: str) -> DataFrame:
+    """``rows`` unchanged; evaluating any that is not ``ok`` fails the job, whatever is selected from it."""
+    return rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean")))
+
+
+def arity_report(messages: DataFrame, arity: int = 4, mark: bool = False) -> DataFrame:
+    """Field count per decoded message. One with another count fails the job, or is marked when ``mark`` is set."""
     count = field_count("text")
-    return decoded(messages).select(
+    rows = decoded(messages).select(
         *POSITION, count.alias("field_count"), arity_ok(count, arity, ARITY_EXACT).alias("accepted")
     )
+    return rows if mark else _or_fail(rows, F.col("accepted"), f"record does not have {arity} fields")
 
 
 def with_fields(messages: DataFrame) -> DataFrame:
@@ -81,12 +88,8 @@ def positional_records(messages: DataFrame, arity: int = 4) -> tuple[DataFrame,
 def fail_on_short(messages: DataFrame, arity: int = 4) -> DataFrame:
     """Positional records; a record with fewer fields fails the job when evaluated."""
     rows = with_fields(messages)
-    short = ~arity_ok(F.col("_count"), arity, ARITY_AT_LEAST)
-    name = F.when(
-        short, F.raise_error(F.lit(f"record has fewer than {arity} fields")).cast("string")
-    ).otherwise(F.get("_fields", 0))
-    rest = positional("_fields")[1:]
-    return rows.select(*POSITION, name.alias(CONTACT_FIELDS[0]), *rest)
+    enough = arity_ok(F.col("_count"), arity, ARITY_AT_LEAST)
+    return _or_fail(rows, enough, f"record has fewer than {arity} fields").select(*POSITION, *positional("_fields"))
 
 
 def accepted_records(messages: DataFrame, flatten: bool = True) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from inloom.functions.records import reject_reason
 from inloom.operators.ids import wall_time_literal
-from inloom.operators.joins import broadcast_if_small
 from inloom.sources.tables import ENVELOPE_COLUMNS
 
 DEFAULT_GROUP = "kafka_connection"
@@ -48,7 +47,7 @@ def all_positions(progress: DataFrame) -> DataFrame:
 
 def with_position(messages: DataFrame, positions: DataFrame, how: str = "left") -> DataFrame:
     """Messages with their partition's stored position (``-1`` without a row)."""
-    joined = messages.join(broadcast_if_small(positions), PARTITION_KEY, how)
+    joined = messages.join(positions, PARTITION_KEY, how)
     return joined.withColumn("position", F.coalesce(F.col("position"), F.lit(NO_POSITION)))
 
 
@@ -64,7 +63,7 @@ def read_as_group(messages: DataFrame, positions: DataFrame, reset: str = RESET_
     reads the whole partition.
     """
     if reset == RESET_LATEST:
-        joined = messages.join(broadcast_if_small(positions), PARTITION_KEY, "inner")
+        joined = messages.join(positions, PARTITION_KEY, "inner")
     elif reset == RESET_EARLIEST:
         joined = with_position(messages, positions)
     else:
@@ -126,7 +125,7 @@ def merge_positions(progress: DataFrame, positions: DataFrame, updated_at) -> Da
     ``positions`` holds (group_id, topic, partition, new_position) of one group.
     """
     groups = positions.select("group_id").distinct()
-    others = progress.join(broadcast_if_small(groups), "group_id", "left_anti")
+    others = progress.join(groups, "group_id", "left_anti")
     fresh = positions.select(
         "group_id", "topic", "partition",
         F.col("new_position").alias("last_offset"),
@@ -186,7 +185,7 @@ def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
         F.min("ts").alias("oldest_all"),
     )
     stored = all_positions(progress)
-    stored_b = broadcast_if_small(stored)
+    stored_b = stored
     pending_stored = (
         distinct.join(stored_b, PARTITION_KEY, "inner")
         .filter(F.col("offset") > F.col("position"))

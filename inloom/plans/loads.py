@@ -23,8 +23,7 @@ from inloom.plans.contacts import check_append
 from inloom.operators import messages as msg
 from inloom.operators import offsets as off
 from inloom.operators.ids import assign_ids, load_time_column, max_id, utc_now
-from inloom.operators.joins import broadcast_if_small
-from inloom.session import run_folder
+from inloom.session import ensure_rdd_checkpoint_dir, run_folder
 from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
 from inloom.sinks.topic_log import publish, read_log
@@ -138,38 +137,58 @@ def _batch_key(files: DataFrame, prefix: str) -> str:
     return f"{prefix}-{row[0]}-{row[1]}"
 
 
+def _file_list(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A list of staging files kept in ``folder``; empty before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_staging(spark: SparkSession, staging: str, target: TargetTable, consumed: str,
                  load_time: dt.datetime | None = None, rejects: str | None = None) -> DataFrame:
     """Load every unconsumed staging file into ``target``; then mark the files consumed.
 
     Lines with at least four fields load (fields 1-4 verbatim); shorter lines
     fail the load unless ``rejects`` names a folder for them. Repeated lines
-    all load. A crash between the append and the consumed mark is harmless:
-    the rerun rewrites the same batch. An empty staging area is a no-op.
+    all load. An empty staging area is a no-op.
+
+    A load writes the list of its files beside ``consumed`` before it appends
+    them as one batch. If it dies before they are marked, the next run first
+    repeats that batch with the same files, which replaces what was appended,
+    and loads files that came since as a batch of their own.
     """
+    ensure_rdd_checkpoint_dir(spark)
+    planned_path = f"{consumed.rstrip('/')}-planned"
     lines = read_staging(spark, staging)
-    try:
-        done = spark.read.parquet(consumed)
-        if done.limit(1).count():
-            lines = lines.join(broadcast_if_small(done.select("file_id").distinct()), "file_id", "left_anti")
-    except AnalysisException as exc:  # a first load has no consumed list yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    short = lines.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST))
-    if rejects:
-        short.write.mode("append").parquet(rejects)
-    elif short.limit(1).count():
-        bad = short.select("file_id", "line_no").limit(5).collect()
-        raise RejectedRecords(f"staged lines with fewer than 4 fields: {bad}")
-    files = lines.select("file_id").distinct()
-    if files.limit(1).count() == 0:
-        target.create_if_missing(spark, CONTACT_SCHEMA)
-        return spark.createDataFrame([], "id bigint, date_created timestamp_ntz, name string, "
-                                         "address string, phone string, email string")
-    batch = _batch_key(files, "staging")
-    rows = append_contacts(contact_rows(loadable(lines)), target, ["file_id", "line_no"], load_time, batch)
-    files.write.mode("append").parquet(consumed)
-    return rows
+    done = _file_list(spark, consumed, "file_id bigint")
+    planned = _file_list(spark, planned_path, "file_id bigint, batch string")
+    broken = planned.join(done, "file_id", "left_anti")
+    new = lines.select(F.col("file_id").cast("bigint")).distinct().join(planned, "file_id", "left_anti")
+    loads = [(r.batch, broken.filter(F.col("batch") == r.batch).select("file_id")) for r in broken.select("batch").distinct().collect()]
+    if not new.isEmpty():
+        loads.append((_batch_key(new, "staging"), new))
+    loaded = None
+    for batch, files in loads:
+        files = files.checkpoint(eager=True)
+        rows = lines.join(files, "file_id", "left_semi")
+        short = rows.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST))
+        if rejects:
+            short.write.mode("overwrite").parquet(f"{rejects}/{BATCH_COLUMN}={batch}")
+        elif bad := short.select("file_id", "line_no").limit(5).collect():
+            raise RejectedRecords(f"staged lines with fewer than 4 fields: {bad}")
+        if planned.filter(F.col("batch") == batch).isEmpty():
+            files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(planned_path)
+        appended = append_contacts(contact_rows(loadable(rows)), target, ["file_id", "line_no"], load_time, batch)
+        files.write.mode("append").parquet(consumed)
+        loaded = appended if loaded is None else loaded.unionByName(appended)
+    if loaded is not None:
+        return loaded
+    target.create_if_missing(spark, CONTACT_SCHEMA)
+    return spark.createDataFrame([], "id bigint, date_created timestamp_ntz, name string, "
+                                     "address string, phone string, email string")
 
 
 # --- writing and publishing --------------------------------------------------------------
@@ -242,7 +261,7 @@ def run_file_id(progress: DataFrame, group: str) -> int:
 
 def run_and_stage(messages: DataFrame, progress: DataFrame, staging: str, work: str,
                   group: str = off.DEFAULT_GROUP, cap: int = off.DEFAULT_CAP, file_id: int | None = None,
-                  rejects_mode: bool = True) -> DataFrame:
+                  rejects_mode: bool = False) -> DataFrame:
     """One scheduled read run: stage accepted lines as one file, quarantine rejects, save positions.
 
     Positions are written after the staging file, so a crash in between
@@ -273,7 +292,7 @@ def contact_topic_read_run(spark: SparkSession, data_dir: str, group: str = off.
     work = run_folder(spark, "read-run")
     return run_and_stage(
         read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "consumer_progress"),
-        f"{work}/staging", work, group, cap,
+        f"{work}/staging", work, group, cap, rejects_mode=True,
     )
 
 
@@ -307,7 +326,7 @@ def scheduled_load(messages: DataFrame, progress: DataFrame, staging: str, targe
     """
     spark = messages.sparkSession
     new_file = run_file_id(progress, group)
-    run_and_stage(messages, progress, staging, work, group, cap, file_id=new_file)
+    run_and_stage(messages, progress, staging, work, group, cap, file_id=new_file, rejects_mode=True)
     rows = load_staging(spark, staging, target, f"{work}/consumed", load_time, rejects=f"{work}/rejects")
     origin = F.when(F.col("file_id") == F.lit(new_file), F.lit(ORIGIN_NEW)).otherwise(F.lit(ORIGIN_STAGED))
     if "file_id" not in rows.columns:

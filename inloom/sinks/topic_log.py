@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inloom.operators.ids import assign_ids, instant_literal, utc_now
-from inloom.operators.joins import broadcast_if_small
 from inloom.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
 
@@ -57,7 +56,7 @@ def publish(messages: DataFrame, log_path: str, topic: str, partitions: int = 1,
         read_log(spark, log_path, topic)
         .groupBy("topic", "partition").agg(F.max("offset").alias("_last"))
     )
-    staged = staged.join(broadcast_if_small(last), ["topic", "partition"], "left") \
+    staged = staged.join(last, ["topic", "partition"], "left") \
         .withColumn("_last", F.coalesce(F.col("_last"), F.lit(-1)))
     numbered = assign_ids(
         staged, order_cols or ["value"], start_after="_last", id_col="offset",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from inloom.functions.records import flatten_newlines
 from inloom.operators.ids import assign_ids
-from inloom.operators.joins import broadcast_if_small
 
 
 def _vocabulary(values: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def generate_contacts(spark: SparkSession, contacts: DataFrame, rows: int, seed:
     out = spark.range(rows).withColumnRenamed("id", "k")
     for part, vocab in vocabs.items():
         out = out.withColumn(f"_{part}", _pick(vocab, sizes[part], seed, part))
-        out = out.join(broadcast_if_small(vocab.withColumnRenamed("idx", f"_{part}").withColumnRenamed("word", part)),
+        out = out.join(vocab.withColumnRenamed("idx", f"_{part}").withColumnRenamed("word", part),
                        f"_{part}").drop(f"_{part}")
     phone = F.format_string("555-%04d", F.pmod(F.xxhash64(F.lit(seed), F.col("k"), F.lit("phone")), F.lit(10_000)))
     local = F.regexp_replace(F.lower(F.concat_ws(".", "first", "last")), "[^a-z0-9.]", "")

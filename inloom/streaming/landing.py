@@ -1,11 +1,9 @@
 """Streaming accepted contact records into a landing folder of text files.
 
-Copies of a message share its position and producer timestamp, so a streaming
-de-duplication on (topic, partition, offset) within a watermark drops them
-with bounded state: keys are kept for ``late_delay`` of event time, and
-anything older than that can only be a copy. The built-in text file sink
-commits each batch's files in its metadata log, so files are only added and
-a restart on the same checkpoint writes no line twice.
+Each micro-batch writes its lines as one part of the folder and the positions
+of its messages to a ledger. A message already in the ledger is a redelivered
+copy and adds no line; one that arrives days late does. A batch that is
+repeated after a failure replaces its own part.
 """
 
 from __future__ import annotations
@@ -14,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from inloom.operators import messages as msg
+from inloom.streaming.batches import BATCH_ID, unseen, write_batch
 
 
-def accepted_line_stream(messages: DataFrame, late_delay: str = "7 days") -> DataFrame:
-    """One line per distinct accepted message of a message stream."""
-    distinct = messages.withWatermark("timestamp", late_delay).dropDuplicatesWithinWatermark(list(msg.POSITION))
-    return msg.accepted_records(distinct, flatten=True).select(msg.record_line().alias("line"))
+def land_text(messages: DataFrame, folder: str, ledger: str, checkpoint: str, once: bool = True,
+              every: str = "5 minutes") -> StreamingQuery:
+    """Start landing one line per distinct accepted message of a message stream."""
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, ledger, batch_id)
+        lines = msg.accepted_records(fresh, flatten=True).select(msg.record_line().alias("line"))
+        lines.write.mode("overwrite").text(f"{folder.rstrip('/')}/{BATCH_ID}={batch_id}")
+        write_batch(fresh.select(*msg.POSITION), ledger, batch_id)
 
-def land_text(lines: DataFrame, folder: str, checkpoint: str, once: bool = True,
-              every: str = "5 minutes") -> StreamingQuery:
-    writer = (
-        lines.writeStream.format("text").option("path", folder)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
+    writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
     return writer.start()

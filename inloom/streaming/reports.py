@@ -1,114 +1,63 @@
-"""Message timing reports computed on a stream, equal to their batch form once input is done.
-
-Arrival windows: distinct messages per partition and five-minute window of
-producer time. Copies are dropped by a de-duplication within the watermark;
-window counts are kept in state and every micro-batch writes the windows it
-changed (update mode), so the newest row per window is its current count,
-however late a message is, as long as it is within ``late_delay``.
-
-Late messages: per topic partition the state holds the greatest timestamp and
-the last offset seen. Each micro-batch's rows of a partition, in offset order,
-are compared with that running maximum; the state is one small row per
-partition. The topic log delivers each partition in offset order, so the
-result does not depend on how the input is cut into micro-batches.
+"""Message timing reports computed from a stream, equal to their batch form once input is done.
+
+Messages count once by their position, however late they arrive and however
+the input is cut into micro-batches.
+
+Arrival windows: each micro-batch writes its own counts per partition and
+five-minute window of producer time, and reading adds them up.
+
+Late messages: whether a message is late depends on all lower offsets, which
+may still arrive, so the stream keeps positions and times only, and reading
+compares them.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from inloom.functions.payload import utf8_literal
-from inloom.operators.messages import POSITION, RAW_KEY
-from inloom.streaming.batches import read_batches, write_batch
-
-# The functions of this module run in Python workers. Shipping them by value lets a job
-# run where the package is importable on the driver only, e.g. not installed on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from inloom.operators import messages as msg
+from inloom.streaming.batches import POSITION_SCHEMA, read_batches, unseen, write_batch
 
 WINDOW_SCHEMA = (
     "topic string, partition int, window_start timestamp, messages bigint, raw_key bigint, null_key bigint"
 )
 
 
-def arrival_window_updates(messages: DataFrame, minutes: int = 5, late_delay: str = "7 days") -> DataFrame:
-    distinct = messages.withWatermark("timestamp", late_delay).dropDuplicatesWithinWatermark(list(POSITION))
-    window = F.window("timestamp", f"{minutes} minutes")
-    return (
-        distinct.groupBy("topic", "partition", window.alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.coalesce(F.col("key") == utf8_literal(RAW_KEY), F.lit(False))).alias("raw_key"),
-            F.count_if(F.col("key").isNull()).alias("null_key"),
-        )
-        .select("topic", "partition", F.col("w.start").alias("window_start"), "messages", "raw_key", "null_key")
-    )
-
-
-def run_arrival_windows(messages: DataFrame, folder: str, checkpoint: str, minutes: int = 5,
-                        late_delay: str = "7 days") -> None:
-    """Stream window counts to ``folder``, one partition of changed windows per micro-batch."""
-    query = (
-        arrival_window_updates(messages, minutes, late_delay).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, folder, batch_id))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def _run(messages: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def run_arrival_windows(messages: DataFrame, folder: str, checkpoint: str, minutes: int = 5) -> None:
+    """Stream window counts to ``folder``, one part per micro-batch."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, f"{folder}/positions", batch_id)
+        write_batch(msg.arrival_windows(fresh, minutes), f"{folder}/counts", batch_id)
+        write_batch(fresh.select(*msg.POSITION), f"{folder}/positions", batch_id)
+
+    _run(messages, count, checkpoint)
+
+
 def current_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest count of every window written so far."""
-    rows = read_batches(spark, folder, WINDOW_SCHEMA)
-    latest = F.max_by(F.struct("messages", "raw_key", "null_key"), "batch_id").alias("c")
-    return rows.groupBy("topic", "partition", "window_start").agg(latest).select(
-        "topic", "partition", "window_start", "c.messages", "c.raw_key", "c.null_key"
-    )
-
-
-def _late_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    max_us, last = state.get if state.exists else (None, -1)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["offset"] > last].drop_duplicates("offset").sort_values("offset")
-    if pdf.empty:
-        return
-    ts = pdf["ts_us"].astype("int64")
-    before = ts.cummax().shift(1)
-    if max_us is not None:
-        before = before.fillna(max_us).clip(lower=max_us)
-    late = before.notna() & (ts < before)
-    out = pdf.loc[late, ["topic", "partition", "offset", "ts_us"]].copy()
-    out["prior_us"] = before[late].astype("int64")
-    new_max = int(ts.max()) if max_us is None else max(int(ts.max()), int(max_us))
-    state.update((new_max, int(pdf["offset"].iloc[-1])))
-    yield out
-
-
-def late_message_updates(messages: DataFrame) -> DataFrame:
-    """Late messages of a message stream (append mode): offsets in a partition arrive in order."""
-    rows = messages.select(*POSITION, F.unix_micros("timestamp").alias("ts_us"))
-    late = rows.groupBy("topic", "partition").applyInPandasWithState(
-        _late_rows,
-        outputStructType="topic string, partition int, offset bigint, ts_us bigint, prior_us bigint",
-        stateStructType="max_us bigint, last_offset bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return late.select(
-        *POSITION, F.timestamp_micros("ts_us").alias("timestamp"), F.timestamp_micros("prior_us").alias("prior_max"),
-        ((F.col("prior_us") - F.col("ts_us")) / F.lit(1_000_000.0)).alias("lateness_seconds"),
-    )
-
-
-def run_late_messages(messages: DataFrame, folder: str, checkpoint: str) -> None:
-    query = (
-        late_message_updates(messages).writeStream.format("parquet").option("path", folder)
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    """The counts of all windows so far."""
+    rows = read_batches(spark, f"{folder}/counts", WINDOW_SCHEMA)
+    return rows.groupBy("topic", "partition", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "raw_key", "null_key")])
+
+
+def run_message_times(messages: DataFrame, folder: str, checkpoint: str) -> None:
+    """Stream the position and producer time of each message to ``folder``."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unseen(batch, folder, batch_id).select(*msg.POSITION, "timestamp"), folder, batch_id)
+
+    _run(messages, keep, checkpoint)
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The late messages among those streamed to ``folder`` so far."""
+    return msg.late_messages(read_batches(spark, folder, f"{POSITION_SCHEMA}, timestamp timestamp").drop("batch_id"))

@@ -188,9 +188,9 @@ def test_synthetic_contacts_are_repeatable_records(spark, sf_dir):
 
 def test_rerun_of_a_crashed_read_run_stages_once(spark, sf_dir, scratch_dir):
     msgs, prog = read_table(spark, sf_dir, "topic_messages"), read_table(spark, sf_dir, "consumer_progress")
-    first = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir)
+    first = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir, rejects_mode=True)
     # The positions were not saved (a crash after staging): the rerun starts from the same ones.
-    again = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir)
+    again = loads.run_and_stage(msgs, prog, f"{scratch_dir}/staging", scratch_dir, rejects_mode=True)
     staged = read_staging(spark, f"{scratch_dir}/staging")
     accepted = first.filter("status = 'accepted'").count()
     assert again.count() == first.count() and staged.count() == accepted

@@ -24,6 +24,9 @@ def _segments():
             seg[o // 4].append((b"raw" if o % 3 else None, value, "t", p, o, ts))
     seg[2].append(seg[0][1])                              # a redelivered copy arriving later
     seg[2].append((None, b"\xffa", "t", 0, 20, t0))       # not UTF-8
+    seg[2].append(seg[1].pop(0))                          # a message overtaken by higher offsets
+    old = (None, b"Old;A;P;old@example.com", "t", 0, 30, t0 - dt.timedelta(days=10))
+    seg[2].append(old)                                    # ten days older than the rest
     seg[2].append((None, b"a;b;c", "t", 1, 20, t0))       # three fields
     return seg
 
@@ -40,16 +43,16 @@ def test_stream_load_exactly_once_and_resumes(spark, scratch_dir):
     stream = cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1)
     cs.run_once(stream, load, f"{scratch_dir}/ck")
     rows = cs.loaded_rows(spark, load).collect()
-    assert sorted((r.partition, r.offset) for r in rows) == [(p, o) for p in (0, 1) for o in range(12)]
-    assert sorted(r.id for r in rows) == list(range(101, 125))
+    assert sorted((r.partition, r.offset) for r in rows) == [*((0, o) for o in range(12)), (0, 30), *((1, o) for o in range(12))]
+    assert sorted(r.id for r in rows) == list(range(101, 126))
     assert all("\r" not in r.address and "\n" not in r.address for r in rows)
     reasons = {(r.partition, r.offset): r.reason for r in cs.quarantine(spark, load).collect()}
     assert reasons == {(0, 20): "bad_utf8", (1, 20): "arity"}
     totals = {r.partition: (r.messages, r.accepted) for r in cs.total_counts(spark, load).collect()}
-    assert totals == {0: (13, 12), 1: (13, 12)}
+    assert totals == {0: (14, 13), 1: (13, 12)}
     again = cs.ContactStreamLoad(target, f"{scratch_dir}/state", first_id=100)
     cs.run_once(cs.read_topic_stream(spark, f"{scratch_dir}/topic"), again, f"{scratch_dir}/ck")
-    assert target.read(spark).count() == 24
+    assert target.read(spark).count() == 25
 
 
 def test_landing_and_reports_match_batch(spark, scratch_dir):
@@ -58,15 +61,14 @@ def test_landing_and_reports_match_batch(spark, scratch_dir):
     _write_log(spark, f"{scratch_dir}/topic")
     batch = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch_dir}/topic")
     stream = cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1)
-    lines = landing.accepted_line_stream(stream)
-    landing.land_text(lines, f"{scratch_dir}/landing", f"{scratch_dir}/ck1").awaitTermination()
+    landing.land_text(stream, f"{scratch_dir}/landing", f"{scratch_dir}/seen", f"{scratch_dir}/ck1").awaitTermination()
     got = sorted(r.value for r in spark.read.text(f"{scratch_dir}/landing").collect())
     want = msg.accepted_records(msg.dedup_redeliveries(batch)).select(msg.record_line())
     assert got == sorted(r[0] for r in want.collect())
 
-    reports.run_late_messages(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1),
+    reports.run_message_times(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1),
                               f"{scratch_dir}/late", f"{scratch_dir}/ck2")
-    late = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/late").collect())
+    late = sorted(tuple(r) for r in reports.late_messages(spark, f"{scratch_dir}/late").collect())
     assert late == sorted(tuple(r) for r in msg.late_messages(batch).collect())
 
     reports.run_arrival_windows(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1),
