@@ -9,6 +9,7 @@ closest to the room left (minimum bin slack).
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from bisect import bisect_left, insort
@@ -17,15 +18,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 400_000
-ENCODED_WORDS = 2_000  # at a time; each takes about a kilobyte until its tokens are copied
-ROW_CHARS = 500_000
 _TOKEN_BYTES = 4
+_LATIN = regex.compile("[!-;=-~\u00a1-\u017f]*").fullmatch  # no spaces, marks to compose, or "<", which starts special tokens
 
 
 def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
@@ -107,24 +108,56 @@ class Packer:
 
 
 class WordTokens(dict):
-    """Token bytes of space-separated words, encoded in batches when first seen."""
+    """Token bytes of space-separated words, worked out when first asked for.
+
+    Most new words are Latin. With a byte-level tokenizer that lower-cases, such a
+    word's pieces go straight to the merge model, which gives the same tokens as
+    the whole tokenizer at a fraction of the time. All other words, and those
+    that could hold a special token, take the whole tokenizer.
+    """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self._tokenizer = tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self._tokenizer, self._merge, self._pieces = tokenizer, tokenizer.model.tokenize, {}
+        pattern = _piece_pattern(json.loads(tokenizer.to_str()))
+        self._split = pattern and regex.compile(pattern).findall
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_names = {code: as_bytes(chr(code))[0][0] for code in range(0xA1, 0x308)}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.keys())
-        if len(self) + len(new) > CACHED_WORDS:
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
             self.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), ENCODED_WORDS):
-            part = new[at : at + ENCODED_WORDS]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
-        for words in split:
-            yield b"".join(map(self.__getitem__, words))
+            self._pieces.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        if self._split and _LATIN(word):
+            lower = word.lower()
+            tokens = b"".join(map(self._piece, [lower] if lower.isalpha() else self._split(lower)))
+        else:
+            tokens = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = tokens
+        return tokens
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self._pieces.get(piece)
+        if tokens is None:
+            named = piece if piece.isascii() else piece.translate(self._byte_names)
+            tokens = self._pieces[piece] = array("I", [token.id for token in self._merge(named)]).tobytes()
+        return tokens
+
+
+def _piece_pattern(settings: dict) -> str | None:
+    """The pattern that cuts words into pieces, if a tokenizer lower-cases, cuts by pattern and merges bytes, and does nothing else."""
+    def kinds(part: str, steps: str) -> list[str]:
+        return [step["type"] for step in (settings[part] or {}).get(steps, [])]
+
+    if kinds("normalizer", "normalizers") != ["NFC", "Replace", "Lowercase"] or kinds("pre_tokenizer", "pretokenizers") != ["Split", "ByteLevel"]:
+        return None
+    cut = settings["pre_tokenizer"]["pretokenizers"][0]
+    return cut["pattern"].get("Regex") if cut["behavior"] == "Removed" and cut["invert"] else None
 
 
 def _pack(tokenizer_json: str, end_id: int, capacity: int, max_gap: int):
@@ -134,14 +167,14 @@ def _pack(tokenizer_json: str, end_id: int, capacity: int, max_gap: int):
 
         words, packer, end = WordTokens(Tokenizer.from_str(tokenizer_json)), Packer(capacity, max_gap), array("I", [end_id]).tobytes()
         for batch in batches:
-            for ids, texts in _rows(batch):
-                for key, tokens in zip(ids, words.encode(texts)):
-                    rest = Piece(key, 0, tokens + end, len(tokens) // _TOKEN_BYTES + 1)
-                    while len(rest) >= capacity:
-                        whole, rest = rest.cut(capacity)
-                        yield [whole]
-                    if len(rest):
-                        packer.add(rest)
+            for key, text in zip(batch.column(0), batch.column(1)):
+                tokens = words.encode(text.as_py() or "") + end
+                n = len(tokens) // _TOKEN_BYTES
+                whole = n - n % capacity
+                for at in range(0, whole, capacity):
+                    yield [Piece(key.as_py(), at, tokens[at * _TOKEN_BYTES : (at + capacity) * _TOKEN_BYTES], n)]
+                if whole < n:
+                    packer.add(Piece(key.as_py(), whole, tokens[whole * _TOKEN_BYTES :], n))
                 if packer.tokens >= BLOCK_TOKENS:
                     while packer.tokens >= BLOCK_TOKENS // 8:
                         yield packer.next_sequence()
@@ -170,25 +203,12 @@ def _pack(tokenizer_json: str, end_id: int, capacity: int, max_gap: int):
     return run
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of a batch in parts of about ``ROW_CHARS``."""
-    ids, texts, size = [], [], 0
-    for key, text in zip(batch.column(0), batch.column(1)):
-        ids.append(key.as_py())
-        texts.append(text.as_py() or "")
-        size += len(texts[-1])
-        if size >= ROW_CHARS:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-    yield ids, texts
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2, capacity: int = 4096,
                    max_gap: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise ``docs``, end each with ``end_id`` and pack them in sequences of ``capacity`` tokens.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library whose tokens never
-    span a space; by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR
+    span a space or line feed; by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR
     names. The driver reads it and sends it along. Returns one row per piece:
     ``id_col, start`` (tokens of the document before it)``, length, doc_tokens,
     sequence_id, offset`` (place in the sequence) and ``tokens``, its ids as

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from inloom.llm import fingerprints, language_id, quality_classifier, warc
 from inloom.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
-from inloom.llm.packing import closest_fill, pack_documents
+from inloom.llm.packing import WordTokens, closest_fill, pack_documents
 from inloom.llm.source_mixing import mix_sources, mixed_documents
 from tests.llm.corpus import frame, odd_documents, split, words
 
@@ -54,6 +54,18 @@ def test_closest_fill_is_the_best_subset(lengths, room):
     assert all(n <= counts[k] for k, n in taken.items())
 
 
+def test_words_get_the_tokens_that_the_whole_tokenizer_gives_them():
+    tokenizers = pytest.importorskip("tokenizers")
+    encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = WordTokens(encoder)
+    # Made-up texts: contractions, marks to compose, letters whose lower case is longer, a special token, control characters.
+    texts = ["", "  ", "Don't 'sara 12ab! x-y", "E\u0301te\u0301 \u0130stanbul \u023a\u1e9e \u4e2d\u6587", "a<|endoftext|>b <", "a\tb\r\nc\x00d\xa0e\xadf"]
+    texts.append("".join(map(chr, range(0x21, 0x400))))
+    texts.append(" ".join(chr(a) + chr(b) for a in range(0x21, 0x180, 3) for b in range(0x21, 0x310, 7)))
+    for text in texts:
+        assert words.encode(text) == np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_keeps_every_token_in_one_place(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
