@@ -53,6 +53,16 @@ def _part(term: Column, level: int) -> Column:
     return F.shiftright(term, BUCKET_BITS + sum(k for k in LEVELS if k < level)).bitwiseAND((1 << level) - 1)
 
 
+def _in_parts(terms: Column, level: int) -> Column:
+    """The terms of each part, in order. They are cut in four and each share in four again, which passes over them half as often."""
+    groups = F.array(F.filter(terms, lambda t: _part(t, level) < PARTS))
+    quarters = F.array(*[F.lit(k).cast("long") for k in range(4)])
+    for shift in (2, 0):
+        groups = F.flatten(F.transform(groups, lambda group: F.transform(
+            quarters, lambda k: F.filter(group, lambda t: F.shiftright(_part(t, level), shift).bitwiseAND(3) == k))))
+    return groups
+
+
 def with_fingerprints(docs: DataFrame, lexicon_words: str, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: ``{"text": "fingerprint"}``.
 
@@ -67,14 +77,12 @@ def with_fingerprints(docs: DataFrame, lexicon_words: str, columns: dict[str, st
         return F.call_function("getbit", word, term.bitwiseAND(63).cast("int")) == 1
 
     def part_hashes(terms: Column, level: int) -> Column:
-        used = F.filter(terms, lambda t: _part(t, level) < PARTS)
-        parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: F.filter(used, lambda t: _part(t, level) == k))
-        return F.transform(parts, lambda p: F.when(F.size(p) == 0, NO_TERMS).otherwise(F.hex(F.hash(p).cast("long").bitwiseAND(0xFFFFFFFF))))
+        return F.transform(_in_parts(terms, level), lambda p: F.when(F.size(p) == 0, NO_TERMS).otherwise(F.hex(F.hash(p).cast("long").bitwiseAND(0xFFFFFFFF))))
 
     for text_col, name in columns.items():
         text = F.coalesce(F.col(text_col), F.lit(""))
         terms, hashes = f"_{name}_terms", f"_{name}_hashes"
-        docs = docs.withColumn(terms, F.array_sort(F.filter(F.transform(_terms(text), lambda t: F.xxhash64(t)), known)))
+        docs = docs.withColumn(terms, F.sort_array(F.filter(F.transform(_terms(text), lambda t: F.xxhash64(t)), known)))
         docs = docs.withColumn(hashes, F.concat(*[part_hashes(F.col(terms), level) for level in LEVELS]))
         joined = F.when(F.exists(hashes, lambda h: h != NO_TERMS), F.array_join(hashes, ".")).otherwise(F.hex(F.xxhash64(text)))
         docs = docs.withColumn(name, joined).drop(terms, hashes)
