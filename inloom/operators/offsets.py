@@ -173,10 +173,11 @@ def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """Per group and partition: position, high water, pending distinct offsets, oldest pending time.
 
     Copies of a message share its offset and timestamp, so messages are first
-    reduced to distinct (topic, partition, offset). Pending counts for stored
-    positions come from an equi-join with the (small) position table; for
-    partitions a group has no row for, every distinct offset is pending, which
-    the per-partition totals already hold.
+    reduced to distinct (topic, partition, offset). The stored positions of all
+    groups cut a partition into spans. Each message is counted once, in its
+    span, and what is pending after a position is the sum of the spans above
+    it. For partitions a group has no row for, every distinct offset is
+    pending, which the per-partition totals already hold.
     """
     distinct = messages.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("ts"))
     part_stats = distinct.groupBy(*PARTITION_KEY).agg(
@@ -185,21 +186,26 @@ def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
         F.min("ts").alias("oldest_all"),
     )
     stored = all_positions(progress)
-    stored_b = stored
-    pending_stored = (
-        distinct.join(stored_b, PARTITION_KEY, "inner")
-        .filter(F.col("offset") > F.col("position"))
-        .groupBy("group_id", *PARTITION_KEY)
-        .agg(F.count(F.lit(1)).alias("pending"), F.min("ts").alias("oldest_pending"))
+    cuts = stored.groupBy(*PARTITION_KEY).agg(F.collect_set("position").alias("cuts"))
+    span_start = F.array_max(F.filter("cuts", lambda position: position < F.col("offset")))
+    spans = (
+        distinct.join(cuts, PARTITION_KEY)
+        .groupBy(*PARTITION_KEY, span_start.alias("position"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("ts").alias("ts"))
     )
+    empty = stored.select(*PARTITION_KEY, "position", F.lit(0).cast("bigint").alias("messages"), F.lit(None).cast("timestamp").alias("ts"))
+    upwards = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("position"))
+    pending_stored = spans.unionByName(empty).select(
+        *PARTITION_KEY, "position", F.sum("messages").over(upwards).alias("pending"), F.min("ts").over(upwards).alias("oldest_pending")
+    ).distinct()
     # Every group paired with every partition holding messages. Both sides are
     # dimensions (groups and topic partitions); the group list is one array.
     group_list = stored.select(F.array_sort(F.collect_set("group_id"))).scalar()
     pairs = part_stats.withColumn("group_id", F.explode(group_list))
     zero = F.lit(0).cast("bigint")
     with_messages = (
-        pairs.join(stored_b, ["group_id", *PARTITION_KEY], "left")
-        .join(pending_stored, ["group_id", *PARTITION_KEY], "left")
+        pairs.join(stored, ["group_id", *PARTITION_KEY], "left")
+        .join(pending_stored, [*PARTITION_KEY, "position"], "left")
         .select(
             "group_id", "topic", "partition",
             F.coalesce("position", F.lit(NO_POSITION).cast("bigint")).alias("position"),
