@@ -183,20 +183,27 @@ def _pack(tokenizer_json: str, end_id: int, capacity: int, max_gap: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
+        kinds = [None, *[pa.int64()] * 5, pa.binary()]
+
+        def typed() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kinds[0] = batch.schema.field(0).type  # ids that are all null do not tell their type
+                yield batch
+
         columns: list[list] = [[] for _ in range(7)]
-        for number, pieces in enumerate(sequences(batches)):
+        for number, pieces in enumerate(sequences(typed())):
             offset = 0
             for piece in pieces:
                 for column, value in zip(columns, (piece.id, piece.start, len(piece), piece.doc_tokens, first + number, offset, piece.tokens)):
                     column.append(value)
                 offset += len(piece)
             if number % 500 == 499:
-                yield _record(columns)
+                yield _record(columns, kinds)
                 columns = [[] for _ in range(7)]
-        yield _record(columns)
+        if columns[0]:
+            yield _record(columns, kinds)
 
-    def _record(columns: list[list]) -> pa.RecordBatch:
-        kinds = [None, *[pa.int64()] * 5, pa.binary()]
+    def _record(columns: list[list], kinds: list[pa.DataType]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
                                names=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
 

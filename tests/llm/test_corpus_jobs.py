@@ -80,6 +80,14 @@ def test_packing_keeps_every_token_in_one_place(spark):
     assert pack_documents(frame(spark, [])).count() == 0
 
 
+def test_packing_takes_full_batches_and_rows_without_id(spark):
+    pytest.importorskip("tokenizers")
+    # An empty text is one token, so each row is a sequence: two full batches of 500, the first without ids.
+    docs = spark.range(1000).selectExpr("if(id < 500, null, id) as doc_id", "'' as text").coalesce(1)
+    got = [r.doc_id for r in pack_documents(docs, capacity=1).collect()]
+    assert got == [None] * 500 + list(range(500, 1000))
+
+
 def test_mix_meets_its_targets_to_the_word(spark):
     docs = frame(spark, odd_documents())
     taken = mix_sources(docs)
