@@ -24,8 +24,14 @@ def _kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: null, empty and letterless texts."""
-    return docs.filter(language_of("text", train_on(docs))["lang"] != UNKNOWN)
+    """Drop documents whose predicted language is ``und``: null, empty and letterless texts.
+
+    Every other prediction keeps its document, whatever the language and the
+    score. The label ``und`` counts as none. Where no document has a label, no
+    language can be predicted, and all texts with letters stay.
+    """
+    net = train_on(docs, usable=F.col("lang") != UNKNOWN)
+    return docs.filter(language_of("text", net)["lang"] != UNKNOWN if net.labels else F.col("text").rlike(r"\p{L}"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 import pyarrow as pa
 
+from corpus_pipeline import drop_unidentified
 from inloom.llm import fingerprints, language_id, quality_classifier, warc
 from inloom.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
 from inloom.llm.packing import WordTokens, closest_fill, pack_documents
@@ -108,6 +109,12 @@ def test_mix_meets_its_targets_to_the_word(spark):
     assert mix_sources(frame(spark, [])).count() == 0
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    for label in (None, "und"):
+        rows = [(k, text, label, "", 0, 0, "", "") for k, text in enumerate(["some words", "été", "12 !", "", None])]
+        assert sorted(r.doc_id for r in drop_unidentified(spark, frame(spark, rows), "").collect()) == [0, 1]
+
+
 def test_archives_give_back_every_payload(spark, scratch_dir):
     long_page = "\r\n\r\nWARC/1.1\r\n".join(words(5_000, 1))
     pages = [(k, u, h) for k, (u, h) in enumerate([("http://a.example/ x", "é" * 80), (None, "é" * 80), ("u", "short"), ("u", "short"), ("u", None), ("u", long_page), ("u", long_page)])]
