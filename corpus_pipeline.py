@@ -14,7 +14,7 @@ from inloom.llm.exact_dedup import exact_duplicates
 from inloom.llm.language_id import UNKNOWN, language_of, train_on
 from inloom.llm.minhash_dedup import near_duplicates
 from inloom.llm.packing import pack_documents
-from inloom.llm.source_mixing import mix_sources, mixed_documents
+from inloom.llm.source_mixing import mixed_documents
 from inloom.llm.steps import saved
 
 
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring sources to their weights: documents repeat, go, or are cut at the source's last word."""
-    mixed = mixed_documents(docs, mix_sources(docs))
+    mixed = mixed_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -53,27 +53,39 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     The words taken of a source add up to its target, rounded.
 
     Null, empty and blank texts have size 0 and give nothing. Null is a source
-    of its own. Rows that repeat an id are taken one after the other. Other
-    columns are not read.
+    of its own. Rows that repeat an id are taken one after the other; those
+    without id are put in order by their texts. Other columns are not read.
     """
-    sized = saved(docs.select(
+    sized = saved(docs.select(*_measures(seed, id_col, text_col, source_col)), "document-sizes")
+    return _with_shares(sized, sized, weights, share, max_epochs).select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")
+
+
+def _measures(seed: int, id_col: str, text_col: str, source_col: str) -> list[Column]:
+    """What places a document in the order of its source, and its size."""
+    return [
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"),
-    ), "document-sizes")
+        F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))).alias("key"),
+        F.xxhash64(text_col).alias("text_key"),
+    ]
+
+
+def _with_shares(rows: DataFrame, sized: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
+    """Add ``source_size, target, taken`` to ``rows``; ``sized`` holds the measures of the same rows."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / RANGE_DOCS).alias("ranges"))
     targets = saved(source_targets(sources, weights, share, max_epochs).join(
         sources.select(F.col("source").alias("same"), "ranges"), F.col("source").eqNullSafe(F.col("same"))).drop("same"), "source-targets")
 
-    placed = _with(sized, targets, "source").withColumn(
-        "range", F.least(F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("ranges")), F.col("ranges") - 1))
-    ranges = placed.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    def placed(documents: DataFrame) -> DataFrame:
+        place = F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("ranges"))
+        return _with(documents, targets, "source").withColumn("range", F.least(place, F.col("ranges") - 1))
+
+    ranges = placed(sized).groupBy("source", "range").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("source", "range", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("range_start"))
-    inside = Window.partitionBy("source", "range").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "range").orderBy("key", "id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("range_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    return _with(placed, saved(ranges, "key-ranges"), "source", "range").withColumn("start", start).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", _words_taken().alias("taken"))
+    return _with(placed(rows), saved(ranges, "key-ranges"), "source", "range").withColumn("start", start).withColumn("taken", _words_taken())
 
 
 def _words_taken() -> Column:
@@ -92,12 +104,18 @@ def _with(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return rows.join(other, condition).drop(*[f"_{k}" for k in keys])
 
 
-def mixed_documents(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of the mix: each document as often as ``taken`` says, the last copy cut to the words still due."""
-    shares = taken.dropDuplicates([id_col]).filter("taken > 0").select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(shares, docs[id_col].eqNullSafe(shares["_id"])).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    due = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(due >= F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(words, 1, due), ""))
-    return copies.withColumn(text_col, text).select(*docs.columns)
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2,
+                    seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of the mix that ``mix_sources`` describes: each document as often as it is taken, the last copy cut to the words still due.
+
+    Each row is taken by its own share, so ids may repeat or be missing.
+    """
+    measured = docs.select(*_measures(seed, id_col, text_col, source_col), F.struct("*").alias("row"))
+    sized = saved(measured.drop("row"), "document-sizes")
+    copies = _with_shares(measured, sized, weights, share, max_epochs).filter("taken > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    due = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    whole = F.col("row")[text_col]
+    words = F.regexp_extract_all(whole, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    text = F.when(due >= F.col("size"), whole).otherwise(F.array_join(F.slice(words, 1, due), ""))
+    return copies.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

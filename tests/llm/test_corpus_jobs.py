@@ -101,14 +101,19 @@ def test_mix_meets_its_targets_to_the_word(spark):
     for group in by_source.values():
         assert abs(sum(r.taken for r in group) - group[0].target) <= 0.5
         assert all(0 <= r.taken <= 2 * r["size"] for r in group) and group[0].target <= 2 * group[0].source_size
-    single = docs.dropDuplicates(["doc_id"])
-    taken = mix_sources(single)
-    mixed = mixed_documents(single, taken)
+    mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert sum(len(split(r.text)) for r in mixed.collect()) == sum(r.taken for r in taken.collect())
     assert mix_sources(frame(spark, [])).count() == 0
 
 
+def test_mix_takes_each_row_by_its_own_share(spark):
+    # Rows without id and different texts under one id: a mix of everything, once, is the corpus.
+    rows = [(k, " ".join(words(n, n)), "en", "a", 0, 0, "", "") for n, k in enumerate([None, None, None, 7, 7, 7, 8], 1)]
+    mixed = mixed_documents(frame(spark, rows), weights=(1,), share=1, max_epochs=1)
+    assert sorted(r.text for r in mixed.collect()) == sorted(r[1] for r in rows)
+
+
 def test_texts_stay_when_no_language_can_be_learned(spark):
     for label in (None, "und"):
         rows = [(k, text, label, "", 0, 0, "", "") for k, text in enumerate(["some words", "été", "12 !", "", None])]
