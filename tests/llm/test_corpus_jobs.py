@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import defaultdict
 
@@ -125,12 +126,23 @@ def test_archives_give_back_every_payload(spark, scratch_dir):
     pages = [(k, u, h) for k, (u, h) in enumerate([("http://a.example/ x", "é" * 80), (None, "é" * 80), ("u", "short"), ("u", "short"), ("u", None), ("u", long_page), ("u", long_page)])]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     warc.write_archives(table, f"{scratch_dir}/w", segment_bytes=3_000)
-    payloads = {r.record_id: bytes(r.payload) for r in warc.read_archives(spark, f"{scratch_dir}/w").filter("type = 'response'").collect()}
-    assert payloads == {f"<urn:page:{k}>": (pages[k][2] or "").encode() for k in (0, 2, 3, 4, 5)}
+    responses = warc.read_archives(spark, f"{scratch_dir}/w").filter("type = 'response'").collect()
+    payloads = {r.page_id: bytes(r.payload) for r in responses}
+    assert len(responses) == len({r.record_id for r in responses}) == 5
+    assert payloads == {str(k): (pages[k][2] or "").encode() for k in (0, 2, 3, 4, 5)}
     report = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in warc.archive_report(spark, f"{scratch_dir}/w").collect()}
     assert report == {k: ("revisit", {1: 0, 6: 5}[k], len(h.encode())) if k in (1, 6) else ("response", None, len((h or "").encode())) for k, _, h in pages}
 
 
+def test_archives_keep_pages_without_id_and_pages_that_share_one(spark, scratch_dir):
+    long, other, short = (" ".join(words(n, n)) for n in (5_000, 6_000, 40))
+    pages = [(None, "u", long), (None, "u", long), (None, None, "x"), (1, "u", short), (2, "u", long), (2, "u", long), (2, "u", other), (3, "u", short), (3, "u", other), (3, "u", "x")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/w", segment_bytes=3_000)
+    got = [(str(r.page_id), r.payload_digest, str(r.refers_to)) for r in warc.archive_report(spark, f"{scratch_dir}/w").collect()]
+    first = {(3, short): 1, (3, other): 2}
+    assert sorted(got) == sorted((str(k), hashlib.sha256(h.encode()).hexdigest(), str(first.get((k, h)))) for k, _, h in pages)
+
+
 def test_cut_payload_is_recognised():
     assert warc.http_payload(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.http_payload(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nab") is None
