@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 20  # of a term's hash that its place in the lexicon takes
-WORD_BITS = 6  # a lexicon word holds 64 places
+from inloom.llm.steps import saved
+
 LEVELS = (4, 7, 10)  # parts of a level hold one term in 2**level
 PARTS = 16  # per level
 LEAST_PARTS = 6  # a likeness rests on at least so many
@@ -21,36 +21,27 @@ NO_TERMS = "-"
 
 
 def _terms(text: Column) -> Column:
-    """Distinct lower-case runs of letters and digits."""
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    """64-bit hashes of the distinct lower-case runs of letters and digits."""
+    found = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    return F.transform(F.array_remove(found, ""), lambda t: F.xxhash64(t))
 
 
-def lexicon(docs: DataFrame, low_idf: float = 0.2, high_idf: float = 0.9, text_col: str = "text") -> str:
-    """The lexicon of ``docs`` as comma-separated 64-bit words, one bit per place.
+def lexicon(docs: DataFrame, low_idf: float = 0.2, high_idf: float = 0.9, text_col: str = "text") -> DataFrame:
+    """The lexicon of ``docs``: one row per ``term``, as its 64-bit hash.
 
     A term belongs when its inverse document frequency, as a share of that of a
     term found once, lies between the bounds. Frequencies are counted over all
-    documents, terms that share a place together. The size is fixed (128 KB of
-    bits), whatever the corpus.
+    documents.
     """
     count = docs.agg(F.greatest(F.count("*"), F.lit(2)).cast("double")).scalar()
-    places = docs.select(F.explode(_terms(F.col(text_col))).alias("term")).filter("term != ''").select(_place(F.xxhash64("term")).alias("place"))
     idf = 1 - F.log(F.col("df").cast("double")) / F.log(count)
-    chosen = places.groupBy("place").agg(F.count("*").alias("df")).filter((idf >= low_idf) & (idf <= high_idf))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(63).cast("int"))
-    found = chosen.groupBy(F.shiftright("place", WORD_BITS).alias("id")).agg(F.bit_or(bit).alias("bits"))
-    words = docs.sparkSession.range(1 << (BUCKET_BITS - WORD_BITS)).join(found, "id", "left")
-    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
-    return words.agg(F.array_join(F.transform(ordered, lambda w: w["bits"].cast("string")), ",")).first()[0]
-
-
-def _place(term: Column) -> Column:
-    return term.bitwiseAND((1 << BUCKET_BITS) - 1)
+    terms = docs.select(F.explode(_terms(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    return saved(terms.filter((idf >= low_idf) & (idf <= high_idf)).select("term"), "lexicon")
 
 
 def _part(term: Column, level: int) -> Column:
     """The part of a level that a term's hash falls in, from bits that no other level uses."""
-    return F.shiftright(term, BUCKET_BITS + sum(k for k in LEVELS if k < level)).bitwiseAND((1 << level) - 1)
+    return F.shiftright(term, sum(k for k in LEVELS if k < level)).bitwiseAND((1 << level) - 1)
 
 
 def _in_parts(terms: Column, level: int) -> Column:
@@ -63,29 +54,24 @@ def _in_parts(terms: Column, level: int) -> Column:
     return groups
 
 
-def with_fingerprints(docs: DataFrame, lexicon_words: str, columns: dict[str, str]) -> DataFrame:
+def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: ``{"text": "fingerprint"}``.
 
     A fingerprint is the hashes of a text's terms in each part of the lexicon,
     ``-`` where it has none. Texts without any lexicon term get a hash of the
     whole text instead. Null counts as empty; equal texts have equal fingerprints.
     """
-    bits = F.split(F.lit(lexicon_words), ",").cast("array<bigint>")
-
-    def known(term: Column) -> Column:
-        word = F.get(bits, F.shiftright(_place(term), WORD_BITS).cast("int"))
-        return F.call_function("getbit", word, term.bitwiseAND(63).cast("int")) == 1
-
     def part_hashes(terms: Column, level: int) -> Column:
         return F.transform(_in_parts(terms, level), lambda p: F.when(F.size(p) == 0, NO_TERMS).otherwise(F.hex(F.hash(p).cast("long").bitwiseAND(0xFFFFFFFF))))
 
     for text_col, name in columns.items():
-        text = F.coalesce(F.col(text_col), F.lit(""))
-        terms, hashes = f"_{name}_terms", f"_{name}_hashes"
-        docs = docs.withColumn(terms, F.sort_array(F.filter(F.transform(_terms(text), lambda t: F.xxhash64(t)), known)))
-        docs = docs.withColumn(hashes, F.concat(*[part_hashes(F.col(terms), level) for level in LEVELS]))
-        joined = F.when(F.exists(hashes, lambda h: h != NO_TERMS), F.array_join(hashes, ".")).otherwise(F.hex(F.xxhash64(text)))
-        docs = docs.withColumn(name, joined).drop(terms, hashes)
+        text, key = F.coalesce(F.col(text_col), F.lit("")), f"_{name}_key"
+        docs = docs.withColumn(key, F.xxhash64(text))
+        known = docs.select(key, F.explode(_terms(text)).alias("term")).join(lexicon_terms, "term")
+        known = known.groupBy(key).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        known = known.withColumn("hashes", F.concat(*[part_hashes(F.col("terms"), level) for level in LEVELS]))
+        known = known.select(key, F.when(F.exists("hashes", lambda h: h != NO_TERMS), F.array_join("hashes", ".")).alias(name))
+        docs = docs.join(known, key, "left").withColumn(name, F.coalesce(name, F.hex(key))).drop(key)
     return docs
 
 

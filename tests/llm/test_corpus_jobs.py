@@ -159,6 +159,13 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert min(by_id[k].near for k in range(60)) > max(by_id[k].far for k in range(60))
 
 
+def test_terms_found_once_never_enter_fingerprints(spark):
+    rows = [(k, " ".join(f"t{k}x{j}" for j in range(50))) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = fingerprints.with_fingerprints(docs, fingerprints.lexicon(docs), {"text": "f"})
+    assert marked.filter("not contains(f, '.')").count() == 100
+
+
 def test_languages_of_unseen_texts(spark):
     alphabets = {"xx": "abcde", "yy": "vwxyz", "zz": "àéîõü"}
     rng = np.random.default_rng(0)
