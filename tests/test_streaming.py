@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from inloom.sinks.tables import TargetTable
 from inloom.sinks.topic_log import write_envelopes
@@ -55,6 +56,15 @@ def test_stream_load_exactly_once_and_resumes(spark, scratch_dir):
     assert target.read(spark).count() == 25
 
 
+def test_capped_stream_spreads_its_state(spark, scratch_dir):
+    _write_log(spark, f"{scratch_dir}/topic")
+    load = cs.ContactStreamLoad(TargetTable(f"{scratch_dir}/wh", "mdm", "contacts"), f"{scratch_dir}/state", capped_batch_rows=20)
+    cs.run_once(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1), load, f"{scratch_dir}/ck")
+    assert sorted(r.id for r in cs.loaded_rows(spark, load).collect()) == list(range(1, 26))
+    partitions = [p for p in os.listdir(f"{scratch_dir}/ck/state/0") if p.isdigit()]
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_landing_and_reports_match_batch(spark, scratch_dir):
     from inloom.operators import messages as msg
 
