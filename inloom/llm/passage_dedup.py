@@ -29,7 +29,7 @@ from inloom.llm.steps import saved
 from inloom.llm.word_hashes import RangeHasher, WordHasher, ngram_hashes, text_buffers
 
 ANCHOR_WORDS = 6
-_PLACE_BITS = np.uint64(24)  # a word's place in a slice of text, kept in the low bits of its order
+_PLACE_BITS = 24  # a word's place in a slice of text, kept in the low bits of its order
 
 
 def _paths(width: int):
@@ -48,8 +48,7 @@ def _paths(width: int):
                 row = np.repeat(np.arange(len(rows)), windows)
                 at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows) + words.first[row]
                 grams = ngram_hashes(words.hashes, ANCHOR_WORDS)
-                order = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-                anchor = (_sliding_min(order, span)[at] & np.uint64((1 << 24) - 1)).astype(np.int64)
+                anchor = _anchors(grams, span)[at]
                 new = np.ones(len(at), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
                 first = np.flatnonzero(new)
@@ -65,6 +64,16 @@ def _paths(width: int):
     return run
 
 
+def _anchors(grams: np.ndarray, span: int, place_bits: int = _PLACE_BITS) -> np.ndarray:
+    """Place of the smallest of each ``span`` consecutive hashes, found in overlapping slices whose places fit ``place_bits``."""
+    bits, most, places = np.uint64(place_bits), 1 << place_bits, []
+    for start in range(0, len(grams) - span + 1, most - span + 1):
+        part = grams[start : start + most]
+        order = (part >> bits << bits) | np.arange(len(part), dtype=np.uint64)
+        places.append((_sliding_min(order, span) & np.uint64(most - 1)).astype(np.int64) + start)
+    return np.concatenate(places)
+
+
 def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     """Smallest of each ``span`` consecutive values, by doubling."""
     covered = 1

@@ -11,7 +11,7 @@ import pyarrow as pa
 from inloom.llm.components import connected_components
 from inloom.llm.exact_dedup import exact_duplicates
 from inloom.llm.minhash_dedup import _joined, near_duplicates
-from inloom.llm.passage_dedup import without_repeated_passages
+from inloom.llm.passage_dedup import _anchors, without_repeated_passages
 from tests.llm.corpus import frame, odd_documents, split, words
 
 
@@ -72,6 +72,12 @@ def test_repeated_passages_match_direct_search(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == want
 
 
+def test_anchors_of_a_text_with_more_words_than_places():
+    grams = np.random.default_rng(0).permutation(1000).astype(np.uint64) << np.uint64(40)
+    want = [k + int(grams[k : k + 15].argmin()) for k in range(len(grams) - 14)]
+    assert _anchors(grams, 15).tolist() == _anchors(grams, 15, place_bits=6).tolist() == want
+
+
 def test_exact_duplicates_keep_one_row_of_each_text(spark):
     rows = odd_documents()
     groups = defaultdict(list)
