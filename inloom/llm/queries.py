@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inloom.llm.embedding_dedup import near_vectors
 from inloom.llm.exact_dedup import exact_duplicates
 from inloom.llm.language_id import identify_languages
 from inloom.llm.language_id import train_on as train_language_net
@@ -14,6 +15,7 @@ from inloom.llm.passage_dedup import without_repeated_passages
 from inloom.llm.quality_classifier import score_quality
 from inloom.llm.quality_classifier import train_on as train_quality_model
 from inloom.llm.source_mixing import mix_sources
+from inloom.llm.tokenizer_alignment import align_tokenizers
 from inloom.llm.warc import archive_report, write_archives
 from inloom.session import run_folder
 
@@ -76,3 +78,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     net = train_language_net(docs, usable=_fold(3) != 1)
     return identify_languages(docs, net).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of the groups they form."""
+    return align_tokenizers(_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
