@@ -54,25 +54,31 @@ def _in_parts(terms: Column, level: int) -> Column:
     return groups
 
 
-def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[str, str], block_col: str) -> DataFrame:
     """Add a fingerprint column for each text column: ``{"text": "fingerprint"}``.
 
     A fingerprint is the hashes of a text's terms in each part of the lexicon,
     ``-`` where it has none. Texts without any lexicon term get a hash of the
     whole text instead. Null counts as empty; equal texts have equal fingerprints.
+
+    Rows of equal ``block_col`` look their terms up together, so a term found
+    in many of them travels once. A few hundred rows a block serve best; the
+    result does not depend on them, but rows without block find no terms. A new column replaces one of the same name.
     """
-    def part_hashes(terms: Column, level: int) -> Column:
+    texts = {name: F.coalesce(F.col(text_col), F.lit("")) for text_col, name in columns.items()}
+    terms = F.array_distinct(F.flatten(F.array(*[_terms(text) for text in texts.values()])))
+    known = docs.select(F.col(block_col).alias("_block"), F.explode(terms).alias("term")).distinct().join(lexicon_terms, "term")
+    known = known.groupBy("_block").agg(F.collect_list("term").alias("_known"))
+    docs = docs.join(known, F.col(block_col) == F.col("_block"), "left").withColumn(
+        "_known", F.array_intersect(terms, F.coalesce("_known", F.array().cast("array<bigint>"))))
+    return docs.withColumns({name: _fingerprint(text, F.sort_array(F.array_intersect(_terms(text), F.col("_known")))) for name, text in texts.items()}).drop("_block", "_known")
+
+
+def _fingerprint(text: Column, terms: Column) -> Column:
+    def hashes(level: int) -> Column:
         return F.transform(_in_parts(terms, level), lambda p: F.when(F.size(p) == 0, NO_TERMS).otherwise(F.hex(F.hash(p).cast("long").bitwiseAND(0xFFFFFFFF))))
 
-    for text_col, name in columns.items():
-        text, key = F.coalesce(F.col(text_col), F.lit("")), f"_{name}_key"
-        docs = docs.withColumn(key, F.xxhash64(text))
-        known = docs.select(key, F.explode(_terms(text)).alias("term")).join(lexicon_terms, "term")
-        known = known.groupBy(key).agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        known = known.withColumn("hashes", F.concat(*[part_hashes(F.col("terms"), level) for level in LEVELS]))
-        known = known.select(key, F.when(F.exists("hashes", lambda h: h != NO_TERMS), F.array_join("hashes", ".")).alias(name))
-        docs = docs.join(known, key, "left").withColumn(name, F.coalesce(name, F.hex(key))).drop(key)
-    return docs
+    return F.when(F.size(terms) == 0, F.hex(F.xxhash64(text))).otherwise(F.array_join(F.concat(*[hashes(level) for level in LEVELS]), "."))
 
 
 def likeness(a: str, b: str) -> Column:

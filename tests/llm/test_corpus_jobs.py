@@ -152,7 +152,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     rows = [(k, " ".join(words(150, k % 30, 40))) for k in range(60)] + [(60, None), (61, ""), (62, "!?")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     other = docs.selectExpr("doc_id", "text", "concat(text, ' a few more words') as edited", "reverse(text) as unlike")
-    marked = fingerprints.with_fingerprints(other, fingerprints.lexicon(docs), {"text": "f", "edited": "e", "unlike": "u"})
+    marked = fingerprints.with_fingerprints(other, fingerprints.lexicon(docs), {"text": "f", "edited": "e", "unlike": "u"}, "doc_id")
     found = marked.select("doc_id", "f", fingerprints.likeness("f", "e").alias("near"), fingerprints.likeness("f", "u").alias("far")).collect()
     by_id = {r.doc_id: r for r in found}
     assert all(by_id[k].f == by_id[k + 30].f for k in range(30)) and by_id[60].f == by_id[61].f != by_id[62].f
@@ -162,7 +162,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
 def test_terms_found_once_never_enter_fingerprints(spark):
     rows = [(k, " ".join(f"t{k}x{j}" for j in range(50))) for k in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    marked = fingerprints.with_fingerprints(docs, fingerprints.lexicon(docs), {"text": "f"})
+    marked = fingerprints.with_fingerprints(docs, fingerprints.lexicon(docs), {"text": "f"}, "doc_id")
     assert marked.filter("not contains(f, '.')").count() == 100
 
 
