@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inloom.llm.steps import saved
+from inloom.llm.steps import giving_back, saved
 
 SPLITTER_CHARS = 32  # of a text that its splitter holds; the whole text decides equality
 
@@ -53,10 +53,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = saved(
         rows.repartitionByRange(tasks, *order, "id").sortWithinPartitions(*order, "text", "id")
-        .mapInArrow(_neighbours, f"id {kind}, text_sha256 string, again boolean"), "compared-texts"
+        .mapInArrow(giving_back(_neighbours), f"id {kind}, text_sha256 string, again boolean"), "compared-texts"
     )
     chosen = F.min("id") if keep == "smallest" else F.max("id")
-    groups = compared.groupBy("text_sha256").agg(chosen.alias("keep_id"), F.count("*").alias("group_size"))
+    # Saved, so that the join alone reads the rows of a large group and Spark can split them.
+    groups = saved(compared.groupBy("text_sha256").agg(chosen.alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
     return compared.join(groups, "text_sha256").select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         (F.col("id").eqNullSafe(F.col("keep_id")) & ~F.col("again")).alias("kept"), "text_sha256",

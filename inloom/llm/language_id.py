@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inloom.llm.steps import saved
 from inloom.llm.word_hashes import row_slices, text_buffers
 
 WINDOW = 256
@@ -138,6 +139,9 @@ def train_on(docs: DataFrame, usable: Column | None = None, per_language: int =
     spare = F.greatest(F.length(text_col) - chars, F.lit(0)) + 1
     rows = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text")).select(
         "lang", "key", F.substring("text", (F.pmod("key", spare) + 1).cast("int"), F.lit(chars)).alias("text"))
+    sizes = saved(rows.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    ahead = F.col("key") / 2.0**64 + 0.5 <= 4 * per_language / F.col("size")  # holds the first rows by far, so few reach the ranking
+    rows = rows.join(sizes, "lang").filter(ahead).drop("size")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
     sample = rows.withColumn("rank", rank).filter(F.col("rank") <= per_language).orderBy("lang", "key", "text").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inloom.llm.components import connected_components
-from inloom.llm.steps import checkpointed, saved
+from inloom.llm.steps import checkpointed, giving_back, saved
 from inloom.llm.word_hashes import RangeHasher, WordHasher, mixed, ngram_hashes
 
 BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band in 5 cases of a million
@@ -130,18 +130,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     signed = saved(texts.mapInArrow(
-        _signatures(width),
+        giving_back(_signatures(width)),
         f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, planes array<bigint>",
     ), "signatures")
     filled = signed.filter("n_shingles > 0 and id is not null")
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"))
+    # Aggregated sides are saved before their joins, so that Spark can split the rows of a large group.
+    classes = saved(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("rep")), "set-classes")
     first = filled.join(classes, (filled.id == classes.rep) & (filled.set_a == classes.set_a)).select("rep", "bands", "planes").dropDuplicates(["rep"])
     buckets = first.select("rep", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = saved(buckets.groupBy("band").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n"), "shared-bands")
     members = saved(buckets.join(shared, "band"), "buckets")
     involved = members.select(F.col("rep").alias("id")).distinct()
     sets = saved(
-        texts.join(involved, "id", "left_semi").mapInArrow(_sets(width), f"id {kind}, shingles array<bigint>")
+        texts.join(involved, "id", "left_semi").mapInArrow(giving_back(_sets(width)), f"id {kind}, shingles array<bigint>")
         .join(signed.select("id", "planes"), "id").dropDuplicates(["id"]), "shingle-sets"
     )
 

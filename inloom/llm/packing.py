@@ -23,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inloom.llm.steps import giving_back
+
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 400_000
 _TOKEN_BYTES = 4
@@ -231,6 +233,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        _pack(tokenizer_json, end_id, capacity, max_gap),
+        giving_back(_pack(tokenizer_json, end_id, capacity, max_gap)),
         f"id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary",
     ).withColumnRenamed("id", id_col)

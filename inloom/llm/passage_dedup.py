@@ -147,10 +147,10 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = texts.schema["id"].dataType.simpleString()
     source = f"id {kind}, tag int, start int"
     paths = texts.mapInArrow(_paths(width), f"anchor bigint, path bigint, {source}, windows int")
-    repeated = (
+    repeated = saved(
         paths.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
-        .filter("n > 1").drop("n")
-    )
+        .filter("n > 1").drop("n"), "repeated-anchors"
+    )  # saved, so that the join alone reads the rows of a common anchor and Spark can split them
     repeats = saved(paths.join(repeated, "anchor"), "repeated-paths")
     here = F.struct("id", "tag", "start")
     origins = repeats.groupBy("anchor", "path").agg(

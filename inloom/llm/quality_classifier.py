@@ -134,11 +134,18 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(slope), float(shift)
 
 
+def _marked(features: np.ndarray) -> bytes:
+    """One bit for each feature, set for those found."""
+    marks = np.zeros(FEATURES, bool)
+    marks[features] = True
+    return np.packbits(marks).tobytes()
+
+
 def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sets = NgramSets()
     for batch in batches:
         for k, features in enumerate(sets(batch.column(0))):
-            yield pa.record_batch([batch.column(1).slice(k, 1), pa.array([features.astype(np.int32).tobytes()])], names=["label", "features"])
+            yield pa.record_batch([batch.column(1).slice(k, 1), pa.array([_marked(features)])], names=["label", "features"])
 
 
 def train_on(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 4000, id_col: str = "doc_id",
@@ -147,15 +154,16 @@ def train_on(docs: DataFrame, labels: DataFrame, usable: Column | None = None, m
 
     ``labels`` holds ``id_col`` and ``label_col`` (1 good, 0 bad; null is
     ignored). ``usable``, over ``labels``, says which may be used. Only the sample's
-    features go to the driver: 256 KB a text at most.
+    features go to the driver: 8 KB a text, whatever its length.
     """
     rows = labels.filter(usable) if usable is not None else labels
     rows = rows.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     sample = rows.dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
     texts = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).select(F.col(text_col).alias("text"), "label", "_id")
     found = texts.select("text", "label").mapInArrow(_feature_sets, "label int, features binary").toPandas()
-    found = found.sort_values(["label", "features"])
-    return train([np.frombuffer(f, np.int32) for f in found["features"]], found["label"].to_numpy())
+    features = [np.flatnonzero(np.unpackbits(np.frombuffer(f, np.uint8))).astype(np.int32) for f in found["features"]]
+    order = sorted(range(len(features)), key=lambda k: (found["label"][k], features[k].tobytes()))
+    return train([features[k] for k in order], found["label"].to_numpy()[order])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inloom.llm.steps import saved
+
 VERSION = b"WARC/1.1\r\n"
 BETWEEN = b"\r\n\r\n" + VERSION  # the end of one record and the first line of the next
 CHUNK_BYTES = 16 << 10
@@ -164,9 +166,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_report(spark: SparkSession, folder: str, id_type: str = "bigint", id_col: str = "page_id") -> DataFrame:
     """What archives written by ``write_archives`` hold for each page, revisits resolved to the payload they refer to."""
-    records = read_archives(spark, folder).select(
+    records = saved(read_archives(spark, folder).select(
         "record_id", F.col("page_id").try_cast(id_type).alias(id_col), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), F.col("refers_to").alias("first_record"))
+        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), F.col("refers_to").alias("first_record")), "archived-records")
     responses = records.filter("record_type = 'response'")
     known = responses.select(F.col("record_id").alias("first_record"), F.col(id_col).alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = records.filter("record_type = 'revisit'").select(id_col, "record_type", "first_record").join(known, "first_record", "left")
