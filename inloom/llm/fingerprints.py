@@ -71,7 +71,9 @@ def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[s
     known = known.groupBy("_block").agg(F.collect_list("term").alias("_known"))
     docs = docs.join(known, F.col(block_col) == F.col("_block"), "left").withColumn(
         "_known", F.array_intersect(terms, F.coalesce("_known", F.array().cast("array<bigint>"))))
-    return docs.withColumns({name: _fingerprint(text, F.sort_array(F.array_intersect(_terms(text), F.col("_known")))) for name, text in texts.items()}).drop("_block", "_known")
+    # In steps: an expression used several times over is worked out once only if it is a column.
+    docs = docs.withColumns({f"_{name}": F.sort_array(F.array_intersect(_terms(text), F.col("_known"))) for name, text in texts.items()})
+    return docs.withColumns({name: _fingerprint(text, F.col(f"_{name}")) for name, text in texts.items()}).drop("_block", "_known", *[f"_{name}" for name in texts])
 
 
 def _fingerprint(text: Column, terms: Column) -> Column:
