@@ -16,6 +16,7 @@ and the same input gets the same ids however it is split into tasks. A global
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,14 @@ def max_id(table: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], start_after: int | str = 0, id_col: str = "id",
+def assign_ids(df: DataFrame, order_cols: list[str], start_after: int | str | Callable[[int], int] = 0, id_col: str = "id",
                group_cols: list[str] | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = base + k for the k-th row in ``order_cols`` order, k from 1.
 
     With ``group_cols`` the numbering restarts in every group (as offsets do
     per topic partition). ``start_after`` is either one number for all rows or
-    the name of a column of ``df`` holding each group's base.
+    the name of a column of ``df`` holding each group's base. A function is called
+    with the number of rows and returns the number for all of them.
     """
     spark = df.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -45,6 +47,8 @@ def assign_ids(df: DataFrame, order_cols: list[str], start_after: int | str = 0,
     keys = groups + [c for c in order_cols if c not in groups]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    if callable(start_after):
+        start_after = start_after(ranged.count())
     located = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)
     )

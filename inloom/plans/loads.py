@@ -9,6 +9,7 @@ staging files consumed only after the rows are committed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from inloom.operators import messages as msg
 from inloom.operators import offsets as off
 from inloom.operators.ids import assign_ids, load_time_column, max_id, utc_now
 from inloom.session import ensure_rdd_checkpoint_dir, run_folder
+from inloom.sinks.id_ranges import IdRanges
 from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
 from inloom.sinks.topic_log import publish, read_log
@@ -79,16 +81,6 @@ def load_time_stamp(spark: SparkSession, data_dir: str, load_time: dt.datetime |
 
 # --- appends to a contact target ---------------------------------------------------------
 
-def existing_ids_max(target: TargetTable, spark: SparkSession, batch: str | None = None) -> int:
-    """Largest id in the target, ignoring an earlier attempt of ``batch``."""
-    if not target.exists(spark):
-        return 0
-    rows = target.read(spark, with_batch=True)
-    if batch is not None:
-        rows = rows.filter(F.col(BATCH_COLUMN) != F.lit(batch))
-    return max_id(rows)
-
-
 def append_contacts(records: DataFrame, target: TargetTable, order_cols: list[str],
                     load_time: dt.datetime | None = None, batch: str | None = None) -> DataFrame:
     """Give ``records`` new ids and one load time and append them as one batch of ``target``.
@@ -99,8 +91,8 @@ def append_contacts(records: DataFrame, target: TargetTable, order_cols: list[st
     """
     spark = records.sparkSession
     target.create_if_missing(spark, CONTACT_SCHEMA)
-    start = existing_ids_max(target, spark, batch)
-    with_ids = assign_ids(records, order_cols, start)
+    batch = batch or uuid.uuid4().hex
+    with_ids = assign_ids(records, order_cols, lambda count: IdRanges(target).reserve(spark, batch, count))
     rows = with_ids.select(*order_cols, "id", load_time_column(load_time).alias("date_created"), *CONTACT_FIELDS)
     target.append(rows, batch)
     return rows

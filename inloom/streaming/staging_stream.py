@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inloom.functions.records import CONTACT_FIELDS
+from inloom.functions.records import ARITY_AT_LEAST, CONTACT_FIELDS, arity_ok, field_count
 from inloom.operators.ids import assign_ids, load_time_column, utc_now
 from inloom.plans.loads import contact_rows, loadable
+from inloom.sinks.id_ranges import IdRanges
 from inloom.sinks.tables import CONTACT_SCHEMA, TargetTable
 from inloom.sources.text import number_lines, partition_value
 from inloom.streaming.batches import read_batches, write_batch
@@ -50,30 +51,26 @@ class StagingFileLoad:
     target: TargetTable
     state: str
     first_id: int = 0
+    name: str = "staging-stream"  # differs between streams that load one target
 
     def path(self, name: str) -> str:
         return f"{self.state.rstrip('/')}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = read_batches(spark, self.path("last_id"), "last_id bigint", batch_id).agg(F.max("last_id")).first()[0]
-        last_id = self.first_id if last is None else int(last)
+        key = f"{self.name}-{batch_id:012d}"
         lines = number_lines(batch, partition_value("file_path", "file_id")).select(
             F.col("file").cast("bigint").alias("file_id"), "line_no", "line"
         )
         good = contact_rows(loadable(lines))
         loaded = (
-            assign_ids(good, ["file_id", "line_no"], last_id)
+            assign_ids(good, ["file_id", "line_no"], lambda rows: IdRanges(self.target).reserve(spark, key, rows, self.first_id))
             .select("file_id", "line_no", "id", load_time_column(utc_now()).alias("date_created"), *CONTACT_FIELDS)
             .checkpoint(eager=True)
         )
-        self.target.append(loaded, batch=f"staging-stream-{batch_id:012d}")
+        self.target.append(loaded, batch=key)
         write_batch(loaded, self.path("loaded"), batch_id)
-        write_batch(lines.join(loaded.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"),
-                    self.path("rejects"), batch_id)
-        new_last = loaded.agg(F.max("id")).first()[0]
-        write_batch(spark.createDataFrame([(last_id if new_last is None else int(new_last),)], "last_id bigint"),
-                    self.path("last_id"), batch_id)
+        write_batch(lines.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST)), self.path("rejects"), batch_id)
 
 
 def run_staging_stream(stream: DataFrame, load: StagingFileLoad, checkpoint: str) -> None:
