@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from inloom.sinks.tables import BATCH_COLUMN, CONTACT_SCHEMA, TargetTable
 from inloom.sinks.text import append_lines
 from inloom.sinks.topic_log import publish, read_log
 from inloom.sinks.versions import write_version
-from inloom.sources.staging import read_staging
+from inloom.sources.staging import file_list, loaded_list, read_staging
 from inloom.sources.synthetic import generate_contacts
 from inloom.sources.tables import read_table
 
@@ -129,19 +128,12 @@ def _batch_key(files: DataFrame, prefix: str) -> str:
     return f"{prefix}-{row[0]}-{row[1]}"
 
 
-def _file_list(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A list of staging files kept in ``folder``; empty before the first load."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def load_staging(spark: SparkSession, staging: str, target: TargetTable, consumed: str,
+def load_staging(spark: SparkSession, staging: str, target: TargetTable, consumed: str | None = None,
                  load_time: dt.datetime | None = None, rejects: str | None = None) -> DataFrame:
-    """Load every unconsumed staging file into ``target``; then mark the files consumed.
+    """Load every waiting staging file into ``target``; then list the files as loaded.
+
+    The list is the staging area's own, which then reads as empty, unless
+    ``consumed`` names another.
 
     Lines with at least four fields load (fields 1-4 verbatim); shorter lines
     fail the load unless ``rejects`` names a folder for them. Repeated lines
@@ -153,10 +145,11 @@ def load_staging(spark: SparkSession, staging: str, target: TargetTable, consume
     and loads files that came since as a batch of their own.
     """
     ensure_rdd_checkpoint_dir(spark)
+    consumed = consumed or loaded_list(staging)
     planned_path = f"{consumed.rstrip('/')}-planned"
-    lines = read_staging(spark, staging)
-    done = _file_list(spark, consumed, "file_id bigint")
-    planned = _file_list(spark, planned_path, "file_id bigint, batch string")
+    lines = read_staging(spark, staging, consumed)
+    done = file_list(spark, consumed, "file_id bigint")
+    planned = file_list(spark, planned_path, "file_id bigint, batch string")
     broken = planned.join(done, "file_id", "left_anti")
     new = lines.select(F.col("file_id").cast("bigint")).distinct().join(planned, "file_id", "left_anti")
     loads = [(r.batch, broken.filter(F.col("batch") == r.batch).select("file_id")) for r in broken.select("batch").distinct().collect()]
@@ -319,7 +312,7 @@ def scheduled_load(messages: DataFrame, progress: DataFrame, staging: str, targe
     spark = messages.sparkSession
     new_file = run_file_id(progress, group)
     run_and_stage(messages, progress, staging, work, group, cap, file_id=new_file, rejects_mode=True)
-    rows = load_staging(spark, staging, target, f"{work}/consumed", load_time, rejects=f"{work}/rejects")
+    rows = load_staging(spark, staging, target, load_time=load_time, rejects=f"{work}/rejects")
     origin = F.when(F.col("file_id") == F.lit(new_file), F.lit(ORIGIN_NEW)).otherwise(F.lit(ORIGIN_STAGED))
     if "file_id" not in rows.columns:
         return rows.select(F.lit(None).cast("string").alias("origin"), *rows.columns)
