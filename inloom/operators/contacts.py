@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inloom.functions.payload import encode_utf8, utf8_literal
 from inloom.functions.records import CONTACT_FIELDS, contains_delimiter, flatten_newlines, join_fields
+from inloom.operators.messages import accepted_records, dedup_redeliveries
 
 RAW_KEY = "raw"
 
@@ -78,3 +79,15 @@ def load_history(contacts: DataFrame) -> DataFrame:
         per_load["date_created"], "row_count", "min_id", "max_id",
         (F.col("row_count") - F.coalesce(F.col("firsts"), F.lit(0))).alias("repeats"),
     )
+
+
+def load_differences(messages: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Contacts that a load lost or added too often: those whose accepted messages and ``loaded`` rows differ in number.
+
+    Target rows do not name their message, so contacts are compared by their
+    four fields, exactly. Both sides are counted in one grouping.
+    """
+    expected = accepted_records(dedup_redeliveries(messages)).select(*CONTACT_FIELDS, F.lit(1).alias("expected"), F.lit(0).alias("loaded"))
+    found = loaded.select(*CONTACT_FIELDS, F.lit(0).alias("expected"), F.lit(1).alias("loaded"))
+    counts = expected.unionByName(found).groupBy(*CONTACT_FIELDS).agg(F.sum("expected").alias("expected"), F.sum("loaded").alias("loaded"))
+    return counts.filter("expected != loaded").withColumn("status", F.when(F.col("loaded") < F.col("expected"), "lost").otherwise("surplus"))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inloom.operators import messages as msg
-from inloom.streaming.batches import POSITION_SCHEMA, read_batches, unseen, write_batch
+from inloom.streaming.batches import POSITION_SCHEMA, read_batches, write_batch
+from inloom.streaming.received import remember, unseen
 
 WINDOW_SCHEMA = (
     "topic string, partition int, window_start timestamp, messages bigint, raw_key bigint, null_key bigint"
@@ -35,9 +36,9 @@ def run_arrival_windows(messages: DataFrame, folder: str, checkpoint: str, minut
     """Stream window counts to ``folder``, one part per micro-batch."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch, f"{folder}/positions", batch_id)
+        fresh = unseen(batch, f"{folder}/received", batch_id)
         write_batch(msg.arrival_windows(fresh, minutes), f"{folder}/counts", batch_id)
-        write_batch(fresh.select(*msg.POSITION), f"{folder}/positions", batch_id)
+        remember(fresh, f"{folder}/received", batch_id)
 
     _run(messages, count, checkpoint)
 
@@ -53,11 +54,13 @@ def run_message_times(messages: DataFrame, folder: str, checkpoint: str) -> None
     """Stream the position and producer time of each message to ``folder``."""
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        write_batch(unseen(batch, folder, batch_id).select(*msg.POSITION, "timestamp"), folder, batch_id)
+        fresh = unseen(batch, f"{folder}/received", batch_id)
+        write_batch(fresh.select(*msg.POSITION, "timestamp"), f"{folder}/times", batch_id)
+        remember(fresh, f"{folder}/received", batch_id)
 
     _run(messages, keep, checkpoint)
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The late messages among those streamed to ``folder`` so far."""
-    return msg.late_messages(read_batches(spark, folder, f"{POSITION_SCHEMA}, timestamp timestamp").drop("batch_id"))
+    return msg.late_messages(read_batches(spark, f"{folder}/times", f"{POSITION_SCHEMA}, timestamp timestamp").drop("batch_id"))
