@@ -62,18 +62,19 @@ def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[s
     whole text instead. Null counts as empty; equal texts have equal fingerprints.
 
     Rows of equal ``block_col`` look their terms up together, so a term found
-    in many of them travels once. A few hundred rows a block serve best; the
+    in many of them travels once. Some dozens of rows a block serve best; the
     result does not depend on them, but rows without block find no terms. A new column replaces one of the same name.
     """
+    # In steps: an expression used several times over is worked out once only if it is a column.
     texts = {name: F.coalesce(F.col(text_col), F.lit("")) for text_col, name in columns.items()}
-    terms = F.array_distinct(F.flatten(F.array(*[_terms(text) for text in texts.values()])))
-    known = docs.select(F.col(block_col).alias("_block"), F.explode(terms).alias("term")).distinct().join(lexicon_terms, "term")
+    found = docs.withColumns({f"_{name}": _terms(text) for name, text in texts.items()})
+    both = F.array_distinct(F.flatten(F.array(*[f"_{name}" for name in texts])))
+    known = found.select(F.col(block_col).alias("_block"), F.explode(both).alias("term")).distinct().join(lexicon_terms, "term")
     known = known.groupBy("_block").agg(F.collect_list("term").alias("_known"))
-    docs = docs.join(known, F.col(block_col) == F.col("_block"), "left").withColumn(
-        "_known", F.array_intersect(terms, F.coalesce("_known", F.array().cast("array<bigint>"))))
-    # In steps: an expression used several times over is worked out once only if it is a column.
-    docs = docs.withColumns({f"_{name}": F.sort_array(F.array_intersect(_terms(text), F.col("_known"))) for name, text in texts.items()})
-    return docs.withColumns({name: _fingerprint(text, F.col(f"_{name}")) for name, text in texts.items()}).drop("_block", "_known", *[f"_{name}" for name in texts])
+    marked = found.join(known, F.col(block_col) == F.col("_block"), "left").withColumn(
+        "_known", F.array_intersect(both, F.coalesce("_known", F.array().cast("array<bigint>"))))
+    marked = marked.withColumns({f"_{name}": F.sort_array(F.array_intersect(f"_{name}", "_known")) for name in texts})
+    return marked.withColumns({name: _fingerprint(text, F.col(f"_{name}")) for name, text in texts.items()}).drop("_block", "_known", *[f"_{name}" for name in texts])
 
 
 def _fingerprint(text: Column, terms: Column) -> Column:
