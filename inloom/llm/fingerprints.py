@@ -22,8 +22,8 @@ NO_TERMS = "-"
 
 def _terms(text: Column) -> Column:
     """64-bit hashes of the distinct lower-case runs of letters and digits."""
-    found = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    return F.transform(F.array_remove(found, ""), lambda t: F.xxhash64(t))
+    found = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_distinct(F.transform(found, lambda t: F.xxhash64(t)))  # numbers are told apart sooner than words
 
 
 def lexicon(docs: DataFrame, low_idf: float = 0.2, high_idf: float = 0.9, text_col: str = "text") -> DataFrame:
@@ -39,18 +39,18 @@ def lexicon(docs: DataFrame, low_idf: float = 0.2, high_idf: float = 0.9, text_c
     return saved(terms.filter((idf >= low_idf) & (idf <= high_idf)).select("term"), "lexicon")
 
 
-def _part(term: Column, level: int) -> Column:
-    """The part of a level that a term's hash falls in, from bits that no other level uses."""
-    return F.shiftright(term, sum(k for k in LEVELS if k < level)).bitwiseAND((1 << level) - 1)
-
-
 def _in_parts(terms: Column, level: int) -> Column:
-    """The terms of each part, in order. They are cut in four and each share in four again, which passes over them half as often."""
-    groups = F.array(F.filter(terms, lambda t: _part(t, level) < PARTS))
-    quarters = F.array(*[F.lit(k).cast("long") for k in range(4)])
-    for shift in (2, 0):
+    """The terms of each part, in order, by bits of a term's hash that no other level uses.
+
+    Terms are cut in four and each share in four again, which passes over them half as often as a pass per part.
+    """
+    first = sum(k for k in LEVELS if k < level)
+    outside = ((1 << level) - PARTS) << first
+    groups = F.array(F.filter(terms, lambda t: t.bitwiseAND(F.lit(outside).cast("long")) == 0) if outside else terms)
+    for shift in (first + 2, first):
+        quarters = F.array(*[F.lit(k << shift).cast("long") for k in range(4)])
         groups = F.flatten(F.transform(groups, lambda group: F.transform(
-            quarters, lambda k: F.filter(group, lambda t: F.shiftright(_part(t, level), shift).bitwiseAND(3) == k))))
+            quarters, lambda k: F.filter(group, lambda t: t.bitwiseAND(F.lit(3 << shift).cast("long")) == k))))
     return groups
 
 
@@ -62,7 +62,7 @@ def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[s
     whole text instead. Null counts as empty; equal texts have equal fingerprints.
 
     Rows of equal ``block_col`` look their terms up together, so a term found
-    in many of them travels once. Some dozens of rows a block serve best; the
+    in many of them travels once. Some hundreds of rows a block serve best; the
     result does not depend on them, but rows without block find no terms. A new column replaces one of the same name.
     """
     # In steps: an expression used several times over is worked out once only if it is a column.
@@ -72,7 +72,7 @@ def with_fingerprints(docs: DataFrame, lexicon_terms: DataFrame, columns: dict[s
     known = found.select(F.col(block_col).alias("_block"), F.explode(both).alias("term")).distinct().join(lexicon_terms, "term")
     known = known.groupBy("_block").agg(F.collect_list("term").alias("_known"))
     marked = found.join(known, F.col(block_col) == F.col("_block"), "left").withColumn(
-        "_known", F.array_intersect(both, F.coalesce("_known", F.array().cast("array<bigint>"))))
+        "_known", F.array_intersect(F.coalesce("_known", F.array().cast("array<bigint>")), both))  # hashes the row's terms, not the block's
     marked = marked.withColumns({f"_{name}": F.sort_array(F.array_intersect(f"_{name}", "_known")) for name in texts})
     return marked.withColumns({name: _fingerprint(text, F.col(f"_{name}")) for name, text in texts.items()}).drop("_block", "_known", *[f"_{name}" for name in texts])
 
