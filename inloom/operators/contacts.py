@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inloom.functions.payload import encode_utf8, utf8_literal
@@ -91,3 +91,24 @@ def load_differences(messages: DataFrame, loaded: DataFrame) -> DataFrame:
     found = loaded.select(*CONTACT_FIELDS, F.lit(0).alias("expected"), F.lit(1).alias("loaded"))
     counts = expected.unionByName(found).groupBy(*CONTACT_FIELDS).agg(F.sum("expected").alias("expected"), F.sum("loaded").alias("loaded"))
     return counts.filter("expected != loaded").withColumn("status", F.when(F.col("loaded") < F.col("expected"), "lost").otherwise("surplus"))
+
+
+def _email_key() -> Column:
+    return F.lower(F.trim("email"))
+
+
+def master_records(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(masters, unmatched): one row per email with the newest known value of each field, and the rows without email.
+
+    Emails are compared in lower case without outer spaces. A field that is
+    null, empty or only spaces never replaces a known value.
+    """
+    known = F.coalesce(_email_key() != "", F.lit(False))
+
+    def newest(field: str) -> Column:
+        return F.max(F.when(F.trim(field) != "", F.struct("id", field)))[field].alias(field)
+
+    masters = contacts.filter(known).groupBy(_email_key().alias("email")).agg(
+        *[newest(c) for c in CONTACT_FIELDS if c != "email"],
+        F.count("*").alias("row_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return masters, contacts.filter(~known)

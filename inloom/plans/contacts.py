@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inloom.functions.sql_types import spark_type_name, sql_type
 from inloom.operators import contacts as con
+from inloom.session import run_folder
+from inloom.sinks.tables import CONTACT_SCHEMA, TargetTable, copy_into
 from inloom.sources.tables import read_table
 
 INPUT_TABLES = (
@@ -129,3 +131,20 @@ FROM information_schema.columns
 WHERE table_name IN ('topic_messages', 'consumer_progress', 'csv_sources', 'csv_lines',
                      'staged_lines', 'contact_records', 'employee_records')
 """
+
+
+def contact_master_merge(spark: SparkSession, data_dir: str, unmatched: TargetTable | None = None) -> DataFrame:
+    """One master record per email; rows without an email go to the table ``unmatched``, replacing an earlier run's."""
+    masters, without_email = con.master_records(_contacts(spark, data_dir))
+    copy_into(without_email, unmatched or TargetTable(run_folder(spark, "masters"), "contacts", "unmatched"), CONTACT_SCHEMA, "unmatched")
+    return masters
+
+
+CONTACT_MASTER_MERGE_SQL = """
+SELECT lower(trim(email, ' ')) AS email,
+       arg_max(name, id) FILTER (WHERE trim(name, ' ') <> '') AS name,
+       arg_max(address, id) FILTER (WHERE trim(address, ' ') <> '') AS address,
+       arg_max(phone, id) FILTER (WHERE trim(phone, ' ') <> '') AS phone,
+       count(*) AS row_count, min(id) AS first_id, max(id) AS last_id
+FROM contact_records WHERE trim(email, ' ') <> '' GROUP BY 1
+"""

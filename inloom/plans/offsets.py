@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inloom.operators import offsets as off
 from inloom.operators.backlog import drain_schedule
+from inloom.operators.daily import daily_report
 from inloom.operators.ids import utc_now, wall_time_literal
 from inloom.session import run_folder
 from inloom.sinks.versions import write_version
@@ -158,3 +159,25 @@ def backlog_drain_schedule(spark: SparkSession, data_dir: str, group: str = off.
     """Which of the repeated capped runs takes each message until the backlog is consumed."""
     messages, progress = _inputs(spark, data_dir)
     return drain_schedule(messages, progress, group, cap)
+
+
+def ingest_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By day: messages, rejects, staged lines, fetches, failures, and rows loaded by both pipelines."""
+    tables = ("topic_messages", "staged_lines", "contact_records", "csv_sources", "employee_records")
+    return daily_report(*[read_table(spark, data_dir, name) for name in tables])
+
+
+INGEST_DAILY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") value, "timestamp" FROM topic_messages),
+e AS (SELECT ("timestamp" AT TIME ZONE 'UTC')::date AS day, 'm' AS kind,
+             value IS NULL OR try(decode(value)) IS NULL OR len(string_split(try(decode(value)), ';')) <> 4 AS bad FROM m
+      UNION ALL SELECT staged_at::date, 's', false FROM staged_lines
+      UNION ALL SELECT date_created::date, 'c', false FROM contact_records
+      UNION ALL SELECT requested_at::date, 'f', http_status IS DISTINCT FROM 200 FROM csv_sources
+      UNION ALL SELECT date_created::date, 'e', false FROM employee_records)
+SELECT day, count(*) FILTER (kind = 'm') AS messages, count(*) FILTER (kind = 'm' AND bad) AS rejected,
+       count(*) FILTER (kind = 's') AS staged, count(*) FILTER (kind = 'c') AS contacts_loaded,
+       count(*) FILTER (kind = 'f') AS fetches, count(*) FILTER (kind = 'f' AND bad) AS failed_fetches,
+       count(*) FILTER (kind = 'e') AS employees_loaded
+FROM e WHERE day IS NOT NULL GROUP BY day
+"""
