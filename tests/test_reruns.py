@@ -109,3 +109,12 @@ def test_fetched_exports_are_landed_and_loaded(spark, scratch_dir):
     target.create_if_missing(spark, EMPLOYEE_SCHEMA)
     exports.fetch_and_load(requests, f"{scratch_dir}/landing", target)
     assert sorted((r.id, r.employee_id, r.first_name) for r in target.read(spark).collect()) == [(1, 7, "Ann"), (2, 8, "Bo")]
+
+
+def test_landing_opens_one_file_per_url_and_few_others(spark, scratch_dir):
+    rows = [(k, f"https://files.example/{k}", T0, 200) for k in range(40)]
+    sources = spark.createDataFrame(rows, "source_id bigint, url string, requested_at timestamp_ntz, http_status int")
+    lines = spark.createDataFrame([(k, 1, "a line") for k in range(40)], "source_id bigint, line_no int, line string")
+    exports.land_files(sources, lines, f"{scratch_dir}/landing")
+    assert len(spark.read.text(f"{scratch_dir}/landing/files").inputFiles()) == 40
+    assert len(spark.read.parquet(f"{scratch_dir}/landing/manifest").inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
