@@ -31,11 +31,17 @@ STAGED_LOADED_SCHEMA = (
 
 
 def read_staging_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
-                        archive_dir: str | None = None) -> DataFrame:
-    """New staging files as a stream of lines with their file path and block."""
+                        archive_dir: str | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """New staging files as a stream of lines with their file path and block.
+
+    Staging files are small and a micro-batch has fixed costs, so a backlog of
+    many files is better cut by ``bytes_per_batch`` than by ``files_per_batch``.
+    """
     reader = spark.readStream.format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.load(folder).select(
@@ -59,18 +65,22 @@ class StagingFileLoad:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = f"{self.name}-{batch_id:012d}"
-        lines = number_lines(batch, partition_value("file_path", "file_id")).select(
-            F.col("file").cast("bigint").alias("file_id"), "line_no", "line"
-        )
-        good = contact_rows(loadable(lines))
-        loaded = (
-            assign_ids(good, ["file_id", "line_no"], lambda rows: IdRanges(self.target).reserve(spark, key, rows, self.first_id))
-            .select("file_id", "line_no", "id", load_time_column(utc_now()).alias("date_created"), *CONTACT_FIELDS)
-            .checkpoint(eager=True)
-        )
-        self.target.append(loaded, batch=key)
-        write_batch(loaded, self.path("loaded"), batch_id)
-        write_batch(lines.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST)), self.path("rejects"), batch_id)
+        batch = batch.persist()  # line numbers, ids and rejects take several passes, and each would open all files
+        try:
+            lines = number_lines(batch, partition_value("file_path", "file_id")).select(
+                F.col("file").cast("bigint").alias("file_id"), "line_no", "line"
+            )
+            good = contact_rows(loadable(lines))
+            loaded = (
+                assign_ids(good, ["file_id", "line_no"], lambda rows: IdRanges(self.target).reserve(spark, key, rows, self.first_id))
+                .select("file_id", "line_no", "id", load_time_column(utc_now()).alias("date_created"), *CONTACT_FIELDS)
+                .checkpoint(eager=True)
+            )
+            self.target.append(loaded, batch=key)
+            write_batch(loaded, self.path("loaded"), batch_id)
+            write_batch(lines.filter(~arity_ok(field_count("line"), 4, ARITY_AT_LEAST)), self.path("rejects"), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def run_staging_stream(stream: DataFrame, load: StagingFileLoad, checkpoint: str) -> None:
