@@ -9,6 +9,7 @@ from inloom.sinks.tables import TargetTable
 from inloom.sinks.topic_log import write_envelopes
 from inloom.streaming import contact_stream as cs
 from inloom.streaming import landing, reports
+from inloom.streaming.received import current_ranges
 from inloom.sources.tables import ENVELOPE_SCHEMA
 
 UTC = dt.timezone.utc
@@ -56,6 +57,16 @@ def test_stream_load_exactly_once_and_resumes(spark, scratch_dir):
     assert target.read(spark).count() == 25
 
 
+def test_stream_load_keeps_ranges_and_not_a_key_per_message(spark, scratch_dir):
+    _write_log(spark, f"{scratch_dir}/topic")
+    load = cs.ContactStreamLoad(TargetTable(f"{scratch_dir}/wh", "mdm", "contacts"), f"{scratch_dir}/state")
+    cs.run_once(cs.read_topic_stream(spark, f"{scratch_dir}/topic"), load, f"{scratch_dir}/ck")
+    rows = cs.loaded_rows(spark, load).orderBy("partition", "offset").collect()
+    assert [r.id for r in rows] == list(range(1, 26))  # in order of position
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
+    assert current_ranges(spark, load.path("received")).count() == 5
+
+
 def test_capped_stream_spreads_its_state(spark, scratch_dir):
     _write_log(spark, f"{scratch_dir}/topic")
     load = cs.ContactStreamLoad(TargetTable(f"{scratch_dir}/wh", "mdm", "contacts"), f"{scratch_dir}/state", capped_batch_rows=20)
