@@ -147,7 +147,7 @@ def load_staging(spark: SparkSession, staging: str, target: TargetTable, consume
     ensure_rdd_checkpoint_dir(spark)
     consumed = consumed or loaded_list(staging)
     planned_path = f"{consumed.rstrip('/')}-planned"
-    lines = read_staging(spark, staging, consumed)
+    lines = read_staging(spark, staging, consumed).checkpoint()  # many small files, opened once for all steps
     done = file_list(spark, consumed, "file_id bigint")
     planned = file_list(spark, planned_path, "file_id bigint, batch string")
     broken = planned.join(done, "file_id", "left_anti")
