@@ -67,6 +67,14 @@ def test_stream_load_keeps_ranges_and_not_a_key_per_message(spark, scratch_dir):
     assert current_ranges(spark, load.path("received")).count() == 5
 
 
+def test_ledger_keeps_raw_bytes_of_rejected_messages_only(spark, scratch_dir):
+    _write_log(spark, f"{scratch_dir}/topic")
+    load = cs.ContactStreamLoad(TargetTable(f"{scratch_dir}/wh", "mdm", "contacts"), f"{scratch_dir}/state")
+    cs.run_once(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1), load, f"{scratch_dir}/ck")
+    kept = {(r.status, r.raw is None, r.name is None) for r in cs.ledger(spark, load).collect()}
+    assert kept == {("accepted", True, False), ("rejected", False, True)}
+
+
 def test_capped_stream_spreads_its_state(spark, scratch_dir):
     _write_log(spark, f"{scratch_dir}/topic")
     load = cs.ContactStreamLoad(TargetTable(f"{scratch_dir}/wh", "mdm", "contacts"), f"{scratch_dir}/state", capped_batch_rows=20)
