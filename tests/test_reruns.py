@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from inloom.operators import messages as msg
 from inloom.operators import offsets as off
@@ -118,3 +121,20 @@ def test_landing_opens_one_file_per_url_and_few_others(spark, scratch_dir):
     exports.land_files(sources, lines, f"{scratch_dir}/landing")
     assert len(spark.read.text(f"{scratch_dir}/landing/files").inputFiles()) == 40
     assert len(spark.read.parquet(f"{scratch_dir}/landing/manifest").inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_first_landing_leaves_no_file_to_the_driver_and_replaces_leftovers(spark, scratch_dir, monkeypatch):
+    asked, option = [], DataFrameWriter.option
+    monkeypatch.setattr(DataFrameWriter, "option", lambda writer, key, value: asked.append(key) or option(writer, key, value))
+    url = "https://files.example/e.csv"
+    sources = spark.createDataFrame([(1, url, T0, 200)], "source_id bigint, url string, requested_at timestamp_ntz, http_status int")
+    lines = spark.createDataFrame([(1, 1, "a line")], "source_id bigint, line_no int, line string")
+    exports.land_files(sources, lines, f"{scratch_dir}/new")
+    assert exports.MOVED_BY_TASKS[0] in asked and "partitionOverwriteMode" not in asked
+    left = f"{scratch_dir}/failed/files/export={hashlib.sha256(url.encode()).hexdigest()}"
+    os.makedirs(left)
+    with open(f"{left}/part-0.txt", "w", encoding="utf-8") as file:
+        file.write("made-up line of a landing that failed\n")
+    exports.land_files(sources, lines, f"{scratch_dir}/failed")
+    for landing in ("new", "failed"):
+        assert [tuple(r) for r in exports.read_landed(spark, f"{scratch_dir}/{landing}")[1].collect()] == [(1, 1, "a line")]
