@@ -73,6 +73,7 @@ def test_ledger_keeps_raw_bytes_of_rejected_messages_only(spark, scratch_dir):
     cs.run_once(cs.read_topic_stream(spark, f"{scratch_dir}/topic", files_per_batch=1), load, f"{scratch_dir}/ck")
     kept = {(r.status, r.raw is None, r.name is None) for r in cs.ledger(spark, load).collect()}
     assert kept == {("accepted", True, False), ("rejected", False, True)}
+    assert all(f.endswith(".zstd.parquet") for f in load.target.read(spark).inputFiles())
 
 
 def test_capped_stream_spreads_its_state(spark, scratch_dir):
